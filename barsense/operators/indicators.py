@@ -106,31 +106,24 @@ def add_recursive_ema(df: DataFrame, x: str, span: float, out: str, key: str = "
 def add_normalised_ema(df: DataFrame, x: str, span: float, out: str, key: str = "symbol", time: str = "ts") -> DataFrame:
     """Add ``out``: ``sum((1-alpha)^i * x[t-i]) / sum((1-alpha)^i)`` over non-null values, ``i`` counting rows back.
 
-    Evaluated, like :func:`add_recursive_ema`, as a native fold over the last
-    ``K`` rows of ``(position, value)`` pairs.
+    Numerator and denominator are two native folds over the last ``K``
+    rows: ``acc * (1-alpha) + value`` (0 for a null row) and
+    ``acc * (1-alpha) + [value present]``, so row gaps decay the weights
+    without any power function.
     """
-    alpha = 2.0 / (span + 1.0)
-    beta = 1.0 - alpha
-    depth = ema_depth(span)
-    staged = df.withColumn("_ep", F.row_number().over(by_symbol(key, time)))
-    staged = staged.withColumn(
-        "_ei",
-        F.collect_list(F.struct(F.col("_ep").alias("p"), F.col(x).cast("double").alias("v"))).over(
-            trailing(depth, key, time)
-        ),
+    beta = 1.0 - 2.0 / (span + 1.0)
+    w = trailing(ema_depth(span), key, time)
+    v = F.col(x).cast("double")
+    staged = df.withColumns(
+        {
+            "_env": F.collect_list(F.coalesce(v, F.lit(0.0))).over(w),
+            "_end": F.collect_list(F.when(v.isNull(), F.lit(0.0)).otherwise(F.lit(1.0))).over(w),
+        }
     )
-    acc0 = F.struct(F.lit(0.0).alias("num"), F.lit(0.0).alias("den"))
-
-    def step(acc, e):
-        wt = F.pow(F.lit(beta), (F.col("_ep") - e["p"]).cast("double"))
-        has = e["v"].isNotNull()
-        return F.struct(
-            (acc["num"] + F.when(has, wt * e["v"]).otherwise(F.lit(0.0))).alias("num"),
-            (acc["den"] + F.when(has, wt).otherwise(F.lit(0.0))).alias("den"),
-        )
-
-    ema = F.aggregate(F.col("_ei"), acc0, step, lambda acc: safe_div(acc["num"], acc["den"]))
-    return staged.withColumn(out, ema).drop("_ep", "_ei")
+    b = F.lit(beta)
+    num = F.aggregate(F.col("_env"), F.lit(0.0), lambda acc, e: acc * b + e)
+    den = F.aggregate(F.col("_end"), F.lit(0.0), lambda acc, e: acc * b + e)
+    return staged.withColumn(out, safe_div(num, den)).drop("_env", "_end")
 
 
 def ema_macd(df: DataFrame, price: str = "close", fast: int = 12, slow: int = 26, signal: int = 9,
