@@ -16,3 +16,35 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows
     n = small.count()
     side = F.broadcast(small) if n <= max_rows else small
     return big.join(side, on, how)
+
+
+def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str, value: str,
+                strict: bool = False, tie: str | None = None, out: str = "_asof") -> DataFrame:
+    """For each ``left`` row, the struct column ``value`` of the newest ``right`` row of the same key at or before
+    (``strict``: strictly before) its time.
+
+    Both sides are unioned and ordered by time within the key; a running
+    ``last(..., ignorenulls)`` carries the newest right-hand value forward,
+    so the whole as-of lookup is one shuffle by key and one sort, with no
+    pairwise comparison.  At equal times right rows sort before left rows
+    (or after, when ``strict``); ties between right rows resolve to the
+    greatest ``tie`` value.
+    """
+    side_right = 2 if strict else 0
+    lcols = left.columns
+    l_part = left.select(
+        F.col(key).alias("_k"), F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
+        F.lit(None).cast("long").alias("_tie"), F.struct(*lcols).alias("_l"),
+        F.lit(None).cast(right.schema[value].dataType).alias("_r"),
+    )
+    r_part = right.select(
+        F.col(key).alias("_k"), F.col(right_time).alias("_t"), F.lit(side_right).alias("_side"),
+        (F.col(tie).cast("long") if tie else F.lit(None).cast("long")).alias("_tie"),
+        F.lit(None).cast(left.select(F.struct(*lcols).alias("s")).schema["s"].dataType).alias("_l"),
+        F.col(value).alias("_r"),
+    )
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("_k").orderBy("_t", "_side", "_tie").rowsBetween(Window.unboundedPreceding, 0)
+    u = l_part.unionByName(r_part).withColumn(out, F.last("_r", ignorenulls=True).over(w))
+    return u.where(F.col("_side") == 1).select("_l.*", out)
