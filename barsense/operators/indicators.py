@@ -77,53 +77,66 @@ def ema_depth(span: float, tolerance: float = 1e-15) -> int:
     return int(math.ceil(math.log(tolerance) / math.log(beta)))
 
 
+def _blocked_decay_sum(df: DataFrame, value: Column, pos: str, depth: int, beta: float, out: str,
+                       key: str, time: str) -> DataFrame:
+    """Adds ``out`` = ``sum over rows j <= t of beta^(pos_t - pos_j) * value_j`` (positions ``pos`` from 1).
+
+    Rows are cut into blocks of ``depth`` positions.  Inside a block the
+    running sum of ``beta^-k * value`` (``k`` the offset in the block) stays
+    within double range and is rescaled by ``beta^k``; the sum carried from
+    earlier blocks is the previous block's final value decayed by
+    ``beta^(k+1)``.  Blocks older than that weigh below ``beta^depth``
+    (under 1e-15 for the depths used), so the result is exact to double
+    precision with O(1) window work per row and no per-row loop.
+    """
+    k = (F.col(pos) - 1) % depth
+    blk = F.floor((F.col(pos) - 1) / depth)
+    staged = df.withColumns({"_bk": k, "_bb": blk})
+    inner = Window.partitionBy(key, "_bb").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    local = F.sum(F.coalesce(value, F.lit(0.0)) * F.pow(F.lit(beta), -F.col("_bk").cast("double"))).over(inner)
+    staged = staged.withColumn("_bl", local * F.pow(F.lit(beta), F.col("_bk").cast("double")))
+    ends = by_symbol(key, time).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.last(F.when(F.col("_bk") == depth - 1, F.col("_bl")), ignorenulls=True).over(ends)
+    staged = staged.withColumn("_bc", carry)
+    # the carried block end already includes the blocks before it up to beta^depth
+    total = F.col("_bl") + F.coalesce(F.col("_bc"), F.lit(0.0)) * F.pow(F.lit(beta), F.col("_bk").cast("double") + 1.0)
+    return staged.withColumn(out, total).drop("_bk", "_bb", "_bl", "_bc")
+
+
 def add_recursive_ema(df: DataFrame, x: str, span: float, out: str, key: str = "symbol", time: str = "ts") -> DataFrame:
     """Add ``out``: ``e = alpha*x + (1-alpha)*e_prev``, seeded with the first non-null value.
 
-    Null inputs repeat the previous average.  The recursion is evaluated as a
-    native fold (``aggregate``) over the last ``K`` rows, where ``K`` makes
-    the neglected weight smaller than 1e-15, so each row costs O(K) and no
-    Python runs.  A frame that still holds the symbol's first value applies
-    the seed weight ``(1-alpha)^t`` to it.
+    Null inputs repeat the previous average.  Over the non-null values
+    ``x_1..x_n`` of a symbol, ``e_n = alpha * sum(beta^(n-j) x_j) + beta^n x_1``
+    (a virtual start equal to the seed), computed with
+    :func:`_blocked_decay_sum` over the running non-null count; a null row
+    adds nothing at the same count, so it repeats the previous value.
     """
     alpha = 2.0 / (span + 1.0)
     beta = 1.0 - alpha
-    depth = ema_depth(span)
     c = F.col(x).cast("double")
-    w = trailing(depth, key, time)
     running = by_symbol(key, time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = df.withColumns({"_ev": F.collect_list(c).over(w), "_en": F.count(c).over(running)})
-    seeded = F.col("_en") == F.size(F.col("_ev"))
-    a, b = F.lit(alpha), F.lit(beta)
-    ema = F.aggregate(
-        F.col("_ev"),
-        F.lit(None).cast("double"),
-        lambda acc, v: F.when(acc.isNull(), F.when(seeded, v).otherwise(a * v)).otherwise(a * v + b * acc),
-    )
-    return staged.withColumn(out, ema).drop("_ev", "_en")
+    staged = df.withColumns({"_en": F.count(c).over(running), "_ex": F.first(c, ignorenulls=True).over(running)})
+    staged = staged.withColumn("_en", F.greatest(F.col("_en"), F.lit(1)))
+    summed = _blocked_decay_sum(staged, c, "_en", ema_depth(span), beta, "_es", key, time)
+    ema = F.lit(alpha) * F.col("_es") + F.pow(F.lit(beta), F.col("_en").cast("double")) * F.col("_ex")
+    return summed.withColumn(out, F.when(F.col("_ex").isNotNull(), ema)).drop("_en", "_ex", "_es")
 
 
 def add_normalised_ema(df: DataFrame, x: str, span: float, out: str, key: str = "symbol", time: str = "ts") -> DataFrame:
     """Add ``out``: ``sum((1-alpha)^i * x[t-i]) / sum((1-alpha)^i)`` over non-null values, ``i`` counting rows back.
 
-    Numerator and denominator are two native folds over the last ``K``
-    rows: ``acc * (1-alpha) + value`` (0 for a null row) and
-    ``acc * (1-alpha) + [value present]``, so row gaps decay the weights
-    without any power function.
+    Numerator and denominator are two :func:`_blocked_decay_sum` columns
+    over the row position (a null row adds 0 to both).
     """
     beta = 1.0 - 2.0 / (span + 1.0)
-    w = trailing(ema_depth(span), key, time)
+    depth = ema_depth(span)
     v = F.col(x).cast("double")
-    staged = df.withColumns(
-        {
-            "_env": F.collect_list(F.coalesce(v, F.lit(0.0))).over(w),
-            "_end": F.collect_list(F.when(v.isNull(), F.lit(0.0)).otherwise(F.lit(1.0))).over(w),
-        }
-    )
-    b = F.lit(beta)
-    num = F.aggregate(F.col("_env"), F.lit(0.0), lambda acc, e: acc * b + e)
-    den = F.aggregate(F.col("_end"), F.lit(0.0), lambda acc, e: acc * b + e)
-    return staged.withColumn(out, safe_div(num, den)).drop("_env", "_end")
+    staged = df.withColumns({"_ep": F.row_number().over(by_symbol(key, time)), "_ev": v,
+                             "_ew": F.when(v.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))})
+    staged = _blocked_decay_sum(staged, F.col("_ev"), "_ep", depth, beta, "_enum", key, time)
+    staged = _blocked_decay_sum(staged, F.col("_ew"), "_ep", depth, beta, "_eden", key, time)
+    return staged.withColumn(out, safe_div("_enum", "_eden")).drop("_ep", "_ev", "_ew", "_enum", "_eden")
 
 
 def ema_macd(df: DataFrame, price: str = "close", fast: int = 12, slow: int = 26, signal: int = 9,
