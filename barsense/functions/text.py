@@ -48,14 +48,26 @@ def tokens(clean: Column | str) -> Column:
     return F.filter(stripped, lambda t: t != F.lit(""))
 
 
-def negated_tokens(toks: Column) -> Column:
-    """Array of ``(tok, negated)``: ``negated`` when one of the three tokens before is a negator."""
+def negator_flags(toks: Column) -> Column:
+    """Per token: is it a negation word."""
     negators = F.array(*[F.lit(w) for w in NEGATORS])
+    return F.transform(toks, lambda t: F.array_contains(negators, t))
+
+
+def negated_tokens(toks: Column, flags: Column) -> Column:
+    """Array of ``(tok, negated)``: ``negated`` when one of the three tokens before is a negator.
+
+    ``toks`` and ``flags`` (from :func:`negator_flags`) must be plain column
+    references: the lambda indexes into ``flags`` for every token, so an
+    expression there would be re-evaluated per token.
+    """
 
     def mark(t, i):
-        start = F.greatest(i - F.lit(NEGATION_SCOPE - 1), F.lit(1))
-        length = F.least(i, F.lit(NEGATION_SCOPE))
-        before = F.slice(toks, start, length)
-        return F.struct(t.alias("tok"), F.exists(before, lambda b: F.array_contains(negators, b)).alias("negated"))
+        before = [F.coalesce(F.when(i >= k, F.try_element_at(flags, i - F.lit(k - 1))), F.lit(False))
+                  for k in range(1, NEGATION_SCOPE + 1)]
+        negated = before[0]
+        for b in before[1:]:
+            negated = negated | b
+        return F.struct(t.alias("tok"), negated.alias("negated"))
 
     return F.transform(toks, mark)

@@ -77,83 +77,110 @@ def ema_depth(span: float, tolerance: float = 1e-15) -> int:
     return int(math.ceil(math.log(tolerance) / math.log(beta)))
 
 
-def _blocked_decay_sum(df: DataFrame, value: Column, pos: str, depth: int, beta: float, out: str,
-                       key: str, time: str) -> DataFrame:
-    """Adds ``out`` = ``sum over rows j <= t of beta^(pos_t - pos_j) * value_j`` (positions ``pos`` from 1).
-
-    Rows are cut into blocks of ``depth`` positions.  Inside a block the
-    running sum of ``beta^-k * value`` (``k`` the offset in the block) stays
-    within double range and is rescaled by ``beta^k``; the sum carried from
-    earlier blocks is the previous block's final value decayed by
-    ``beta^(k+1)``.  Blocks older than that weigh below ``beta^depth``
+def _blocked_decay_sums(df: DataFrame, pos: str, items: dict[str, tuple[Column, float]], depth: int,
+                        key: str, time: str) -> DataFrame:
+    """Adds, per ``out -> (value, beta)``, ``out = sum over rows j <= t of beta^(pos_t - pos_j) * value_j``.
+
+    Rows are cut into blocks of ``depth`` positions (``pos`` counts from 1).
+    Inside a block the running sum of ``beta^-k * value`` (``k`` the offset
+    in the block) stays within double range and is rescaled by ``beta^k``;
+    the sum carried from earlier blocks is the previous block's final value
+    decayed by ``beta^(k+1)``.  Older blocks weigh below ``beta^depth``
     (under 1e-15 for the depths used), so the result is exact to double
-    precision with O(1) window work per row and no per-row loop.
+    precision with O(1) window work per row and no per-row loop.  All sums
+    over the same positions share one block window and one carry window.
     """
     k = (F.col(pos) - 1) % depth
-    blk = F.floor((F.col(pos) - 1) / depth)
-    staged = df.withColumns({"_bk": k, "_bb": blk})
+    staged = df.withColumns({"_bk": k, "_bb": F.floor((F.col(pos) - 1) / depth)})
+    kd = F.col("_bk").cast("double")
     inner = Window.partitionBy(key, "_bb").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    local = F.sum(F.coalesce(value, F.lit(0.0)) * F.pow(F.lit(beta), -F.col("_bk").cast("double"))).over(inner)
-    staged = staged.withColumn("_bl", local * F.pow(F.lit(beta), F.col("_bk").cast("double")))
+    staged = staged.withColumns(
+        {
+            f"_bl_{o}": F.sum(F.coalesce(v, F.lit(0.0)) * F.pow(F.lit(beta), -kd)).over(inner) * F.pow(F.lit(beta), kd)
+            for o, (v, beta) in items.items()
+        }
+    )
     ends = by_symbol(key, time).rowsBetween(Window.unboundedPreceding, -1)
-    carry = F.last(F.when(F.col("_bk") == depth - 1, F.col("_bl")), ignorenulls=True).over(ends)
-    staged = staged.withColumn("_bc", carry)
-    # the carried block end already includes the blocks before it up to beta^depth
-    total = F.col("_bl") + F.coalesce(F.col("_bc"), F.lit(0.0)) * F.pow(F.lit(beta), F.col("_bk").cast("double") + 1.0)
-    return staged.withColumn(out, total).drop("_bk", "_bb", "_bl", "_bc")
+    staged = staged.withColumns(
+        {f"_bc_{o}": F.last(F.when(F.col("_bk") == depth - 1, F.col(f"_bl_{o}")), ignorenulls=True).over(ends) for o in items}
+    )
+    staged = staged.withColumns(
+        {
+            o: F.col(f"_bl_{o}") + F.coalesce(F.col(f"_bc_{o}"), F.lit(0.0)) * F.pow(F.lit(beta), kd + 1.0)
+            for o, (_, beta) in items.items()
+        }
+    )
+    return staged.drop("_bk", "_bb", *[f"_bl_{o}" for o in items], *[f"_bc_{o}" for o in items])
 
 
-def add_recursive_ema(df: DataFrame, x: str, span: float, out: str, key: str = "symbol", time: str = "ts") -> DataFrame:
-    """Add ``out``: ``e = alpha*x + (1-alpha)*e_prev``, seeded with the first non-null value.
+def add_recursive_emas(df: DataFrame, x: str, spans: dict[str, float], key: str = "symbol", time: str = "ts") -> DataFrame:
+    """Adds ``out`` per ``out -> span``: ``e = alpha*x + (1-alpha)*e_prev``, seeded with the first non-null value.
 
     Null inputs repeat the previous average.  Over the non-null values
     ``x_1..x_n`` of a symbol, ``e_n = alpha * sum(beta^(n-j) x_j) + beta^n x_1``
     (a virtual start equal to the seed), computed with
-    :func:`_blocked_decay_sum` over the running non-null count; a null row
+    :func:`_blocked_decay_sums` over the running non-null count; a null row
     adds nothing at the same count, so it repeats the previous value.
     """
-    alpha = 2.0 / (span + 1.0)
-    beta = 1.0 - alpha
     c = F.col(x).cast("double")
     running = by_symbol(key, time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = df.withColumns({"_en": F.count(c).over(running), "_ex": F.first(c, ignorenulls=True).over(running)})
-    staged = staged.withColumn("_en", F.greatest(F.col("_en"), F.lit(1)))
-    summed = _blocked_decay_sum(staged, c, "_en", ema_depth(span), beta, "_es", key, time)
-    ema = F.lit(alpha) * F.col("_es") + F.pow(F.lit(beta), F.col("_en").cast("double")) * F.col("_ex")
-    return summed.withColumn(out, F.when(F.col("_ex").isNotNull(), ema)).drop("_en", "_ex", "_es")
+    staged = df.withColumns({"_en": F.greatest(F.count(c).over(running), F.lit(1)), "_ex": F.first(c, ignorenulls=True).over(running)})
+    depth = max(ema_depth(s) for s in spans.values())
+    items = {f"_es_{o}": (c, 1.0 - 2.0 / (s + 1.0)) for o, s in spans.items()}
+    summed = _blocked_decay_sums(staged, "_en", items, depth, key, time)
+    outs = {}
+    for o, s in spans.items():
+        alpha = 2.0 / (s + 1.0)
+        ema = F.lit(alpha) * F.col(f"_es_{o}") + F.pow(F.lit(1.0 - alpha), F.col("_en").cast("double")) * F.col("_ex")
+        outs[o] = F.when(F.col("_ex").isNotNull(), ema)
+    return summed.withColumns(outs).drop("_en", "_ex", *[f"_es_{o}" for o in spans])
+
+
+def add_normalised_emas(df: DataFrame, x: str, spans: dict[str, float], key: str = "symbol", time: str = "ts") -> DataFrame:
+    """Adds ``out`` per ``out -> span``: ``sum((1-alpha)^i x[t-i]) / sum((1-alpha)^i)`` over non-null values,
+    ``i`` counting rows back.
+
+    Numerators and denominators are :func:`_blocked_decay_sums` over the row
+    position (a null row adds 0 to both).
+    """
+    v = F.col(x).cast("double")
+    staged = df.withColumn("_ep", F.row_number().over(by_symbol(key, time)))
+    depth = max(ema_depth(s) for s in spans.values())
+    items = {}
+    for o, s in spans.items():
+        beta = 1.0 - 2.0 / (s + 1.0)
+        items[f"_num_{o}"] = (v, beta)
+        items[f"_den_{o}"] = (F.when(v.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)), beta)
+    summed = _blocked_decay_sums(staged, "_ep", items, depth, key, time)
+    return summed.withColumns({o: safe_div(f"_num_{o}", f"_den_{o}") for o in spans}).drop("_ep", *items)
 
 
-def add_normalised_ema(df: DataFrame, x: str, span: float, out: str, key: str = "symbol", time: str = "ts") -> DataFrame:
-    """Add ``out``: ``sum((1-alpha)^i * x[t-i]) / sum((1-alpha)^i)`` over non-null values, ``i`` counting rows back.
+def add_recursive_ema(df: DataFrame, x: str, span: float, out: str, key: str = "symbol", time: str = "ts") -> DataFrame:
+    """Adds one recursive EMA column (see :func:`add_recursive_emas`)."""
+    return add_recursive_emas(df, x, {out: span}, key, time)
 
-    Numerator and denominator are two :func:`_blocked_decay_sum` columns
-    over the row position (a null row adds 0 to both).
-    """
-    beta = 1.0 - 2.0 / (span + 1.0)
-    depth = ema_depth(span)
-    v = F.col(x).cast("double")
-    staged = df.withColumns({"_ep": F.row_number().over(by_symbol(key, time)), "_ev": v,
-                             "_ew": F.when(v.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0))})
-    staged = _blocked_decay_sum(staged, F.col("_ev"), "_ep", depth, beta, "_enum", key, time)
-    staged = _blocked_decay_sum(staged, F.col("_ew"), "_ep", depth, beta, "_eden", key, time)
-    return staged.withColumn(out, safe_div("_enum", "_eden")).drop("_ep", "_ev", "_ew", "_enum", "_eden")
+
+def add_normalised_ema(df: DataFrame, x: str, span: float, out: str, key: str = "symbol", time: str = "ts") -> DataFrame:
+    """Adds one weight-normalised EMA column (see :func:`add_normalised_emas`)."""
+    return add_normalised_emas(df, x, {out: span}, key, time)
 
 
 def ema_macd(df: DataFrame, price: str = "close", fast: int = 12, slow: int = 26, signal: int = 9,
              research: bool = True) -> DataFrame:
     """Recursive ``ema_*`` and ``macd*``; with ``research``, also weight-normalised ``ema_n_*`` and ``macd_n*``."""
-    out = add_recursive_ema(df, price, fast, f"ema_{fast}")
-    out = add_recursive_ema(out, price, slow, f"ema_{slow}")
+    out = add_recursive_emas(df, price, {f"ema_{fast}": fast, f"ema_{slow}": slow})
+    if research:
+        out = add_normalised_emas(out, price, {f"ema_n_{fast}": fast, f"ema_n_{slow}": slow})
     out = out.withColumn("macd", F.col(f"ema_{fast}") - F.col(f"ema_{slow}"))
+    if research:
+        out = out.withColumn("macd_n", F.col(f"ema_n_{fast}") - F.col(f"ema_n_{slow}"))
     out = add_recursive_ema(out, "macd", signal, "macd_signal")
+    if research:
+        out = add_normalised_ema(out, "macd_n", signal, "macd_n_signal")
     out = out.withColumn("macd_hist", F.col("macd") - F.col("macd_signal"))
-    if not research:
-        return out
-    out = add_normalised_ema(out, price, fast, f"ema_n_{fast}")
-    out = add_normalised_ema(out, price, slow, f"ema_n_{slow}")
-    out = out.withColumn("macd_n", F.col(f"ema_n_{fast}") - F.col(f"ema_n_{slow}"))
-    out = add_normalised_ema(out, "macd_n", signal, "macd_n_signal")
-    return out.withColumn("macd_n_hist", F.col("macd_n") - F.col("macd_n_signal"))
+    if research:
+        out = out.withColumn("macd_n_hist", F.col("macd_n") - F.col("macd_n_signal"))
+    return out
 
 
 # --------------------------------------------------------------------------- oscillators

@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsense.functions.numeric import round_half_up, safe_div
-from barsense.functions.text import NEGATION_FACTOR, clean_text, negated_tokens, tokens
+from barsense.functions.text import NEGATION_FACTOR, clean_text, negated_tokens, negator_flags, tokens
 from barsense.functions.timeparse import utc_day
 from barsense.operators.joins import join_small
+from barsense.sources.tables import spread
 
 # Finance words whose valence replaces the base lexicon's (word, valence), by valence.
 FINANCE_VALENCE = [
@@ -69,8 +70,9 @@ def token_scores(texts: DataFrame, text_col: str, lexicon: DataFrame, id_col: st
     """
     # The token array is materialised as a column first: the negation lambda
     # looks back into it, and must not re-run the cleaning per token.
-    arr = texts.select(id_col, *carry, tokens(clean_text(F.col(text_col))).alias("_toks"))
-    toks = arr.select(id_col, *carry, F.explode_outer(negated_tokens(F.col("_toks"))).alias("_t")).select(
+    arr = spread(texts).select(id_col, *carry, tokens(clean_text(F.col(text_col))).alias("_toks"))
+    arr = arr.withColumn("_negs", negator_flags(F.col("_toks")))
+    toks = arr.select(id_col, *carry, F.explode_outer(negated_tokens(F.col("_toks"), F.col("_negs"))).alias("_t")).select(
         id_col, *carry, F.col("_t.tok").alias("tok"), F.col("_t.negated").alias("negated")
     )
     scored = join_small(toks, lexicon, on="tok", how="left", max_rows=LEXICON_MAX_BROADCAST_ROWS)
