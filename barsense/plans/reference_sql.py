@@ -77,6 +77,237 @@ SELECT symbol, c AS current_price, round(c * (1 + mv), 2) AS predicted_price,
 FROM m
 """
 
+
+# Window indicators over the cleaned bars; W(n) frames are the last n rows of a symbol.
+PERIOD_RETURNS = f"""
+WITH b AS ({CLEAN_BARS}),
+l AS (SELECT symbol, ts, close,
+             lag(close, 1) OVER w AS c1, lag(close, 3) OVER w AS c3, lag(close, 5) OVER w AS c5, lag(close, 10) OVER w AS c10
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, ts, close / nullif(c1, 0) - 1 AS return_1, abs(close / nullif(c1, 0) - 1) AS abs_return_1,
+       close / nullif(c3, 0) - 1 AS return_3, close / nullif(c5, 0) - 1 AS return_5, close / nullif(c10, 0) - 1 AS return_10
+FROM l
+"""
+
+MOVING_AVERAGES = f"""
+WITH b AS ({CLEAN_BARS}),
+m AS (
+  SELECT symbol, ts, close,
+    CASE WHEN count(close) OVER (w ROWS 6 PRECEDING) >= 1 THEN avg(close) OVER (w ROWS 6 PRECEDING) END AS sma_7,
+    CASE WHEN count(close) OVER (w ROWS 13 PRECEDING) >= 1 THEN avg(close) OVER (w ROWS 13 PRECEDING) END AS sma_14,
+    CASE WHEN count(close) OVER (w ROWS 49 PRECEDING) >= 20 THEN avg(close) OVER (w ROWS 49 PRECEDING) END AS sma_50,
+    CASE WHEN count(close) OVER (w ROWS 199 PRECEDING) >= 80 THEN avg(close) OVER (w ROWS 199 PRECEDING) END AS sma_200,
+    CASE WHEN count(close) OVER (w ROWS 2 PRECEDING) = 3 THEN avg(close) OVER (w ROWS 2 PRECEDING) END AS sma_full_3,
+    CASE WHEN count(close) OVER (w ROWS 4 PRECEDING) = 5 THEN avg(close) OVER (w ROWS 4 PRECEDING) END AS sma_full_5,
+    CASE WHEN count(close) OVER (w ROWS 9 PRECEDING) = 10 THEN avg(close) OVER (w ROWS 9 PRECEDING) END AS sma_full_10,
+    CASE WHEN count(close) OVER (w ROWS 19 PRECEDING) = 20 THEN avg(close) OVER (w ROWS 19 PRECEDING) END AS sma_full_20,
+    CASE WHEN count(close) OVER (w ROWS 49 PRECEDING) = 50 THEN avg(close) OVER (w ROWS 49 PRECEDING) END AS sma_full_50
+  FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, ts, sma_7, sma_14, sma_50, sma_200,
+       close / nullif(sma_7, 0) AS close_sma_7, close / nullif(sma_14, 0) AS close_sma_14,
+       close / nullif(sma_50, 0) AS close_sma_50, close / nullif(sma_200, 0) AS close_sma_200,
+       sma_full_3, sma_full_5, sma_full_10, sma_full_20, sma_full_50,
+       close / nullif(sma_full_3, 0) AS close_sma_full_3, close / nullif(sma_full_5, 0) AS close_sma_full_5,
+       close / nullif(sma_full_10, 0) AS close_sma_full_10, close / nullif(sma_full_20, 0) AS close_sma_full_20,
+       close / nullif(sma_full_50, 0) AS close_sma_full_50
+FROM m
+"""
+
+AVERAGE_TRUE_RANGE = f"""
+WITH b AS ({CLEAN_BARS}),
+t AS (SELECT symbol, ts,
+        CASE WHEN high - low IS NULL AND abs(high - lag(close) OVER w) IS NULL AND abs(low - lag(close) OVER w) IS NULL THEN NULL
+             ELSE greatest(coalesce(high - low, -1e308), coalesce(abs(high - lag(close) OVER w), -1e308),
+                           coalesce(abs(low - lag(close) OVER w), -1e308)) END AS true_range
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, ts, true_range,
+       avg(true_range) OVER (PARTITION BY symbol ORDER BY ts ROWS 13 PRECEDING) AS atr_14
+FROM t
+"""
+
+ROLLING_VOLATILITY = f"""
+WITH b AS ({CLEAN_BARS}),
+r AS (SELECT symbol, ts, close, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM b)
+SELECT symbol, ts,
+  CASE WHEN count(r) OVER (w ROWS 6 PRECEDING) >= 2 THEN stddev_samp(r) OVER (w ROWS 6 PRECEDING) END AS volatility_7,
+  CASE WHEN count(r) OVER (w ROWS 9 PRECEDING) = 10 THEN stddev_samp(r) OVER (w ROWS 9 PRECEDING) END AS volatility_10,
+  CASE WHEN count(close) OVER (w ROWS 4 PRECEDING) = 5 THEN stddev_samp(close) OVER (w ROWS 4 PRECEDING) END AS close_std_5
+FROM r WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+"""
+
+STOCHASTIC_OSCILLATOR = f"""
+WITH b AS ({CLEAN_BARS}),
+k AS (SELECT symbol, ts,
+        100 * (close - CASE WHEN count(low) OVER w14 = 14 THEN min(low) OVER w14 END)
+            / nullif(CASE WHEN count(high) OVER w14 = 14 THEN max(high) OVER w14 END
+                     - CASE WHEN count(low) OVER w14 = 14 THEN min(low) OVER w14 END, 0) AS stoch_k
+      FROM b WINDOW w14 AS (PARTITION BY symbol ORDER BY ts ROWS 13 PRECEDING))
+SELECT symbol, ts, stoch_k,
+       CASE WHEN count(stoch_k) OVER w3 = 3 THEN avg(stoch_k) OVER w3 END AS stoch_d
+FROM k WINDOW w3 AS (PARTITION BY symbol ORDER BY ts ROWS 2 PRECEDING)
+"""
+
+WILLIAMS_R = f"""
+WITH b AS ({CLEAN_BARS}),
+x AS (SELECT symbol, ts, close,
+        CASE WHEN count(low) OVER w = 14 THEN min(low) OVER w END AS ll,
+        CASE WHEN count(high) OVER w = 14 THEN max(high) OVER w END AS hh
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS 13 PRECEDING))
+SELECT symbol, ts, -100 * (hh - close) / nullif(hh - ll, 0) AS williams_r FROM x
+"""
+
+SUPPORT_RESISTANCE = f"""
+WITH b AS ({CLEAN_BARS}),
+x AS (SELECT symbol, ts, close,
+        CASE WHEN count(low) OVER w = 20 THEN min(low) OVER w END AS support_level,
+        CASE WHEN count(high) OVER w = 20 THEN max(high) OVER w END AS resistance_level
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS 19 PRECEDING))
+SELECT symbol, ts, support_level, resistance_level,
+       (close - support_level) / nullif(close, 0) AS support_distance,
+       (resistance_level - close) / nullif(close, 0) AS resistance_distance
+FROM x
+"""
+
+CHANGE_POINT_SCORES = f"""
+WITH b AS ({CLEAN_BARS}),
+x AS (SELECT symbol, ts, close,
+        CASE WHEN count(close) OVER w = 10 THEN avg(close) OVER w END AS m
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS 9 PRECEDING))
+SELECT symbol, ts, abs(close - m) / nullif(m + 1e-8, 0) AS change_point_score FROM x
+"""
+
+RANGE_POSITION_52W = f"""
+WITH b AS ({CLEAN_BARS}),
+x AS (SELECT symbol, ts, close,
+        CASE WHEN count(high) OVER w >= 60 THEN max(high) OVER w END AS high_252,
+        CASE WHEN count(low) OVER w >= 60 THEN min(low) OVER w END AS low_252
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS 251 PRECEDING))
+SELECT symbol, ts, high_252, low_252, (close - low_252) / nullif(high_252 - low_252, 0) AS price_pct_252 FROM x
+"""
+
+CALENDAR_FEATURES = f"""
+WITH b AS ({CLEAN_BARS}), d AS (SELECT symbol, ts, CAST(ts AS DATE) AS day FROM b)
+SELECT symbol, ts, CAST(isodow(day) - 1 AS INTEGER) AS weekday, CAST(month(day) AS INTEGER) AS month,
+       CAST(quarter(day) AS INTEGER) AS quarter, CAST(dayofyear(day) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(day) AS INTEGER) AS iso_week, CAST(day(day) = 1 AS INTEGER) AS is_month_start,
+       CAST(day = last_day(day) AS INTEGER) AS is_month_end,
+       sin(2 * pi() * dayofyear(day) / 365.25) AS doy_sin, cos(2 * pi() * dayofyear(day) / 365.25) AS doy_cos,
+       sin(2 * pi() * month(day) / 12.0) AS month_sin, cos(2 * pi() * month(day) / 12.0) AS month_cos
+FROM d
+"""
+
+DRIFT_FORECAST = f"""
+WITH b AS ({CLEAN_BARS}),
+r AS (SELECT symbol, close, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM b WHERE close IS NOT NULL),
+a AS (SELECT symbol, max(close) FILTER (WHERE rn = 1) AS c, avg(close) FILTER (WHERE rn BETWEEN 2 AND 6) AS m,
+             count(*) FILTER (WHERE rn <= 6) AS n FROM r GROUP BY symbol),
+p AS (SELECT symbol, c, CASE WHEN n >= 6 AND m <> 0 THEN round(c * (1 + 0.2 * (c - m) / m), 2) ELSE c END AS predicted FROM a)
+SELECT symbol, c AS current_price, predicted AS predicted_price, round(predicted - c, 2) AS price_change,
+       CASE WHEN c = 0 THEN 0.0 ELSE round(100 * round(predicted - c, 2) / c, 2) END AS price_change_pct,
+       CAST(NULL AS VARCHAR) AS signal, 'low' AS confidence, 'drift' AS method
+FROM p
+"""
+
+CHART_HISTORY_WINDOW = f"""
+WITH b AS ({CLEAN_BARS}),
+r AS (SELECT DISTINCT upper(trim(symbol)) AS symbol FROM forecast_requests
+      WHERE symbol IS NOT NULL AND trim(symbol) <> '')
+SELECT b.* FROM b WHERE symbol IN (SELECT symbol FROM r)
+  AND ts >= TIMESTAMP '2024-08-13 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00'
+"""
+
+# Stand-in predictions and their evaluation.
+BASELINE_PREDICTIONS = f"""
+WITH b AS ({CLEAN_BARS}),
+x AS (SELECT symbol, ts, close, lead(close) OVER w AS actual,
+        avg(close) OVER (w ROWS 4 PRECEDING) AS m5, lag(close, 5) OVER w AS c5
+      FROM b WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+y AS (SELECT *, close / nullif(c5, 0) - 1 AS r5 FROM x),
+m AS (
+  SELECT symbol, ts, 'last_close' AS model, close, actual, close AS predicted, r5 FROM y
+  UNION ALL SELECT symbol, ts, 'mean_5', close, actual, m5, r5 FROM y
+  UNION ALL SELECT symbol, ts, 'drift', close, actual, close + (close - c5) / 5, r5 FROM y)
+SELECT symbol, ts, model, CASE WHEN ts < TIMESTAMP '2024-01-01' THEN 'train' ELSE 'test' END AS split,
+       close, actual, predicted, CAST(actual > close AS INTEGER) AS label,
+       CASE WHEN r5 IS NULL THEN 0.5 ELSE round(least(greatest(0.5 + 5 * r5, 0.0), 1.0), 2) END AS p_up
+FROM m WHERE close IS NOT NULL AND actual IS NOT NULL AND predicted IS NOT NULL
+"""
+
+REGRESSION_METRICS = f"""
+WITH p AS ({BASELINE_PREDICTIONS}),
+a AS (SELECT model,
+        sqrt(avg(power(predicted - actual, 2)) FILTER (WHERE split = 'train')) AS train_rmse,
+        sqrt(avg(power(predicted - actual, 2)) FILTER (WHERE split = 'test')) AS test_rmse,
+        1 - avg(power(predicted - actual, 2)) FILTER (WHERE split = 'train') / nullif(var_pop(actual) FILTER (WHERE split = 'train'), 0) AS train_r2,
+        1 - avg(power(predicted - actual, 2)) FILTER (WHERE split = 'test') / nullif(var_pop(actual) FILTER (WHERE split = 'test'), 0) AS test_r2
+      FROM p GROUP BY model),
+r AS (SELECT *, train_rmse / nullif(test_rmse, 0) AS rmse_ratio FROM a)
+SELECT model, train_rmse, test_rmse, train_r2, test_r2, rmse_ratio,
+  CASE WHEN rmse_ratio < 0.1 THEN 'severe overfit' WHEN rmse_ratio < 0.3 THEN 'moderate overfit'
+       WHEN rmse_ratio < 0.7 THEN 'good' ELSE 'excellent' END AS fit_rating,
+  CASE WHEN test_r2 > 0.9 THEN 'excellent' WHEN test_r2 > 0.8 THEN 'very good' WHEN test_r2 > 0.7 THEN 'good'
+       ELSE 'needs improvement' END AS r2_rating
+FROM r
+"""
+
+ROC_AUC = f"""
+WITH p AS (SELECT * FROM ({BASELINE_PREDICTIONS}) WHERE model = 'drift'),
+c AS (SELECT split, count(*) FILTER (WHERE label = 1) AS positives, count(*) FILTER (WHERE label = 0) AS negatives
+      FROM p GROUP BY split),
+pairs AS (SELECT a.split, sum(CASE WHEN a.p_up > b.p_up THEN 1.0 WHEN a.p_up = b.p_up THEN 0.5 ELSE 0 END) AS u
+          FROM p a JOIN p b ON a.split = b.split AND a.label = 1 AND b.label = 0 GROUP BY a.split)
+SELECT c.split, positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN u / (positives * negatives) END AS auc
+FROM c LEFT JOIN pairs USING (split)
+"""
+
+DIRECTION_METRICS = f"""
+WITH p AS (SELECT * FROM ({BASELINE_PREDICTIONS}) WHERE split = 'test'),
+d AS (SELECT model, coalesce(CAST(actual > lag(actual) OVER w AS INTEGER), 0) AS y,
+             coalesce(CAST(predicted > lag(actual) OVER w AS INTEGER), 0) AS yhat
+      FROM p WINDOW w AS (PARTITION BY model, symbol ORDER BY ts)),
+c AS (SELECT model, count(*) AS rows,
+        count(*) FILTER (WHERE y = 1 AND yhat = 1)::DOUBLE AS tp, count(*) FILTER (WHERE y = 0 AND yhat = 1)::DOUBLE AS fp,
+        count(*) FILTER (WHERE y = 1 AND yhat = 0)::DOUBLE AS fn, count(*) FILTER (WHERE y = 0 AND yhat = 0)::DOUBLE AS tn
+      FROM d GROUP BY model),
+s AS (SELECT *,
+        coalesce(tp / nullif(tp + fp, 0), 0) AS pu, coalesce(tp / nullif(tp + fn, 0), 0) AS ru,
+        coalesce(tn / nullif(tn + fn, 0), 0) AS pd, coalesce(tn / nullif(tn + fp, 0), 0) AS rd FROM c),
+f AS (SELECT *, coalesce(2 * pu * ru / nullif(pu + ru, 0), 0) AS fu, coalesce(2 * pd * rd / nullif(pd + rd, 0), 0) AS fd FROM s)
+SELECT model, rows, coalesce((tp + tn) / nullif(rows, 0), 0) AS accuracy,
+       coalesce((pd * (tn + fp) + pu * (tp + fn)) / nullif(rows, 0), 0) AS precision_weighted,
+       coalesce((rd * (tn + fp) + ru * (tp + fn)) / nullif(rows, 0), 0) AS recall_weighted,
+       coalesce((fd * (tn + fp) + fu * (tp + fn)) / nullif(rows, 0), 0) AS f1_weighted
+FROM f
+"""
+
+DATASET_PROFILE = r"""
+WITH bars_p AS (
+  SELECT 'bars' AS table_name, count(*) AS rows, count(DISTINCT symbol) AS symbols, count(DISTINCT datetime) AS distinct_times,
+    min(CASE WHEN regexp_full_match(datetime, '(\d{4})-(\d{2})-(\d{2})([ T](\d{2}):(\d{2}):(\d{2}))?([+-]\d{2}:\d{2})?')
+             THEN try_strptime(substr(datetime, 1, 10) || ' ' || coalesce(nullif(substr(datetime, 12, 8), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S') END) AS first_ts,
+    max(CASE WHEN regexp_full_match(datetime, '(\d{4})-(\d{2})-(\d{2})([ T](\d{2}):(\d{2}):(\d{2}))?([+-]\d{2}:\d{2})?')
+             THEN try_strptime(substr(datetime, 1, 10) || ' ' || coalesce(nullif(substr(datetime, 12, 8), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S') END) AS last_ts,
+    sum((symbol IS NULL)::INT + (datetime IS NULL)::INT + (open IS NULL OR isnan(open))::INT + (high IS NULL OR isnan(high))::INT
+        + (low IS NULL OR isnan(low))::INT + (close IS NULL OR isnan(close))::INT + (volume IS NULL)::INT
+        + (dividends IS NULL OR isnan(dividends))::INT + (stock_splits IS NULL OR isnan(stock_splits))::INT) AS missing_cells
+  FROM bars),
+bars_d AS (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM bars)),
+posts_p AS (
+  SELECT 'posts' AS table_name, count(*) AS rows, count(DISTINCT symbol) AS symbols, count(DISTINCT datetime) AS distinct_times,
+    min(CASE WHEN regexp_full_match(datetime, '(\d{4})-(\d{2})-(\d{2})([ T](\d{2}):(\d{2}):(\d{2}))?([+-]\d{2}:\d{2})?')
+             THEN try_strptime(substr(datetime, 1, 10) || ' ' || coalesce(nullif(substr(datetime, 12, 8), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S') END) AS first_ts,
+    max(CASE WHEN regexp_full_match(datetime, '(\d{4})-(\d{2})-(\d{2})([ T](\d{2}):(\d{2}):(\d{2}))?([+-]\d{2}:\d{2})?')
+             THEN try_strptime(substr(datetime, 1, 10) || ' ' || coalesce(nullif(substr(datetime, 12, 8), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S') END) AS last_ts,
+    sum((post_id IS NULL)::INT + (symbol IS NULL)::INT + (datetime IS NULL)::INT + (text IS NULL)::INT + (likes IS NULL)::INT
+        + (retweets IS NULL)::INT + (replies IS NULL)::INT + (quotes IS NULL)::INT) AS missing_cells
+  FROM posts),
+posts_d AS (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM posts))
+SELECT table_name, rows, symbols, distinct_times, first_ts, last_ts, missing_cells, rows - d AS duplicate_rows FROM bars_p, bars_d
+UNION ALL
+SELECT table_name, rows, symbols, distinct_times, first_ts, last_ts, missing_cells, rows - d FROM posts_p, posts_d
+"""
+
 QUERIES = {
     "load_bars": LOAD_BARS,
     "latest_bars_per_symbol": LATEST_BARS_PER_SYMBOL,
@@ -84,4 +315,21 @@ QUERIES = {
     "next_trading_day": NEXT_TRADING_DAY,
     "forward_targets": FORWARD_TARGETS,
     "moving_average_forecast": MOVING_AVERAGE_FORECAST,
+    "period_returns": PERIOD_RETURNS,
+    "moving_averages": MOVING_AVERAGES,
+    "average_true_range": AVERAGE_TRUE_RANGE,
+    "rolling_volatility": ROLLING_VOLATILITY,
+    "stochastic_oscillator": STOCHASTIC_OSCILLATOR,
+    "williams_r": WILLIAMS_R,
+    "support_resistance": SUPPORT_RESISTANCE,
+    "change_point_scores": CHANGE_POINT_SCORES,
+    "range_position_52w": RANGE_POSITION_52W,
+    "calendar_features": CALENDAR_FEATURES,
+    "drift_forecast": DRIFT_FORECAST,
+    "chart_history_window": CHART_HISTORY_WINDOW,
+    "baseline_predictions": BASELINE_PREDICTIONS,
+    "regression_metrics": REGRESSION_METRICS,
+    "roc_auc": ROC_AUC,
+    "direction_metrics": DIRECTION_METRICS,
+    "dataset_profile": DATASET_PROFILE,
 }
