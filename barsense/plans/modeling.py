@@ -245,13 +245,13 @@ def model_bundle_roundtrip(spark: SparkSession, data_dir: str, params: mdl.Boost
     return before.join(after, KEY).select(*KEY, "p_up_before", "p_up_after", "return_before", "return_after")
 
 
-def model_rule(scored: DataFrame, cap: float = 0.15) -> DataFrame:
+def model_rule(scored: DataFrame, cap: float = 0.15, keep: list[str] | None = None) -> DataFrame:
     """BUY when ``p >= 0.5``; move ``±min(|m|, cap)`` signed by the classifier; confidence ``round(p, 4)``."""
     p, m = F.col("p_up"), F.col("predicted_return")
     move = F.when(p >= 0.5, F.least(F.abs(m), F.lit(cap))).otherwise(-F.least(F.abs(m), F.lit(cap)))
     out = scored.withColumn("_move", move).withColumns(apply_move(F.col("close"), F.col("_move")))
     return out.select(
-        "symbol", "current_price", "predicted_price", "price_change", "price_change_pct",
+        *(keep or []), "symbol", "current_price", "predicted_price", "price_change", "price_change_pct",
         F.when(p >= 0.5, "BUY").otherwise("SELL").alias("signal"), F.round(p, 4).alias("confidence_score"),
         F.lit("model").alias("method"),
     )

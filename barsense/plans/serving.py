@@ -176,6 +176,7 @@ def cascade(requests: DataFrame, quotes: DataFrame, candles: DataFrame, bars: Da
         .otherwise("no_data").alias("method"),
         F.when(has_q, "live").when(F.col("_stored").isNotNull(), "stored").alias("source"),
         "requested_at",
+        "_pid",
     )
 
 
@@ -283,3 +284,137 @@ def refresh_sentiment_snapshots(spark: SparkSession, data_dir: str, out_dir: str
         "symbol", "day", *sent.SNAPSHOT_COLUMNS, "source", "written_at"
     )
 
+
+
+# ------------------------------------------------------------------------------- serving with the bundle
+
+SENTIMENT_FEATURES = {
+    "positive_mean": "positive_mean", "neutral_mean": "neutral_mean", "negative_mean": "negative_mean",
+    "news_count": "news_count", "news_count_7d_avg": "news_count_7d_avg", "news_count_30d_avg": "news_count_30d_avg",
+    "positive_mean_lag_1": "positive_mean", "positive_mean_lag_2": "positive_mean", "positive_mean_lag_3": "positive_mean",
+    "news_count_lag_1": "news_count", "news_count_lag_2": "news_count", "news_count_lag_3": "news_count",
+    "negative_mean_lag_1": "negative_mean", "negative_mean_lag_2": "negative_mean", "negative_mean_lag_3": "negative_mean",
+}
+
+
+def latest_bundle(spark: SparkSession, out_dir: str | None = None) -> str | None:
+    """The newest model bundle folder under the shared output root, if any."""
+    import os
+
+    from barsense.sources.store import shared_root
+
+    base = out_dir or os.path.join(shared_root(spark), "barsense-out")
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    found = [(s.getModificationTime(), s.getPath().toString()) for s in fs.listStatus(path)
+             if s.getPath().getName().startswith("model_bundle-") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "metadata"))]
+    return max(found)[1] if found else None
+
+
+def serve(spark: SparkSession, data_dir: str, bundle_dir: str | None, out_dir: str | None = None) -> DataFrame:
+    """Answers every forecast request end to end; the model rule first when a bundle loads, else the rules.
+
+    Per request: the cascade fixes source and current price.  Where it
+    forecast from bars (at least 50 live candles, or stored bars before the
+    request day) the newest feature row of those bars, with the request
+    day's refreshed sentiment snapshot, is scored by the bundle's direction
+    and magnitude models; without a usable bundle the moving-average rule
+    stands (and the drift rule where no moving average exists).
+    """
+    from barsense.operators import models as mdl
+    from barsense.operators.features import PRODUCTION_FEATURES, encode_symbols, production_features
+    from barsense.plans.modeling import model_rule
+
+    requests = inputs.table(spark, data_dir, "forecast_requests")
+    quotes = inputs.table(spark, data_dir, "quote_payloads")
+    candles = inputs.table(spark, data_dir, "candle_payloads")
+    bars = inputs.bars(spark, data_dir)
+    answers = cascade(requests, quotes, candles, bars)
+    bundle = None
+    if bundle_dir:
+        try:
+            bundle = mdl.load_bundle(spark, bundle_dir)
+        except Exception:
+            bundle = None
+    out = answers.withColumn("day", F.to_date("requested_at"))
+    if bundle is not None:
+        direction, magnitude, vocab, _ = bundle
+        # sentiment snapshots of the requested symbols for the request days, refreshed into a new store
+        days = out.where(F.col("symbol").isNotNull()).agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+        store = new_output_dir(spark, "serving_sentiment", out_dir)
+        cache = sent.valid_snapshots(inputs.table(spark, data_dir, "sentiment_cache"))
+        cache.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("stored").alias("source"), "written_at") \
+            .write.partitionBy("day").parquet(store)
+        req_syms = out.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+        snaps = refresh_snapshots(spark, store, inputs.table(spark, data_dir, "headlines"), lexicon(spark, data_dir),
+                                  req_syms, days["lo"], days["hi"])
+        snaps = snaps.select("symbol", "day", *[F.coalesce(F.col(c), F.lit(v)).cast("double").alias(f"_s_{c}")
+                                                for c, v in sent.SNAPSHOT_DEFAULTS.items()])
+        # price features over stored history and over each live payload's candles
+        zero_social = {c: F.lit(0.0) for c in ("news_count", "positive_mean", "neutral_mean", "negative_mean",
+                                                "news_count_7d_avg", "news_count_30d_avg")}
+        stored_feats = production_features(bars.join(req_syms, "symbol", "left_semi").withColumns(zero_social), vocab)
+        live = pay.parse_candles(candles).where(F.col("close").isNotNull())
+        live = live.withColumn("_real", F.col("symbol")).withColumn("symbol", F.concat_ws("#", "symbol", F.col("request_id").cast("string")))
+        live_feats = production_features(live.withColumns(zero_social), vocab, extra=("_real", "request_id"))
+        live_new = newest_rows(live_feats, 1).drop("rn")
+        feat_struct = F.struct(*PRODUCTION_FEATURES)
+        st = asof_latest(out.withColumn("_dayts", F.col("day").cast("timestamp_ntz")),
+                         stored_feats.select("symbol", "ts", feat_struct.alias("_f")),
+                         "symbol", "_dayts", "ts", "_f", strict=True, out="_fs")
+        st = st.join(live_new.select(F.col("request_id").alias("_pid"), feat_struct.alias("_fl")), "_pid", "left")
+        use_live = F.col("source") == "live"
+        chosen = F.when(use_live, F.col("_fl")).otherwise(F.col("_fs"))
+        scored_in = st.withColumn("_f", chosen).where(F.col("_f").isNotNull() & F.col("method").isin("moving_average"))
+        scored_in = scored_in.join(snaps, ["symbol", "day"], "left")
+        cols = {}
+        for f in PRODUCTION_FEATURES:
+            src = SENTIMENT_FEATURES.get(f)
+            if src is not None:
+                cols[f] = F.coalesce(F.col(f"_s_{src}"), F.lit(sent.SNAPSHOT_DEFAULTS[src])).cast("double")
+            elif f == "sentiment_momentum_7":
+                cols[f] = F.lit(0.0)
+            else:
+                cols[f] = F.col(f"_f.{f}")
+        scored_in = scored_in.withColumns(cols)
+        scored_in = encode_symbols(scored_in.drop("symbol_code"), vocab, F.col("symbol"))
+        scored = mdl.regression(magnitude, mdl.up_probability(direction, scored_in.withColumn("close", F.col("current_price"))),
+                                "predicted_return")
+        ruled = model_rule(scored.select("request_id", "symbol", "close", "p_up", "predicted_return"), keep=["request_id"])
+        out = out.join(ruled.select("request_id", F.struct("predicted_price", "price_change", "price_change_pct", "signal",
+                                                             "confidence_score").alias("_m")), "request_id", "left")
+    else:
+        out = out.withColumn("_m", F.lit(None).cast("struct<predicted_price:double,price_change:double,"
+                                                     "price_change_pct:double,signal:string,confidence_score:double>"))
+    has_model = F.col("_m").isNotNull()
+    final = out.select(
+        "request_id",
+        "symbol",
+        "current_price",
+        F.when(has_model, F.col("_m.predicted_price")).otherwise(F.col("predicted_price")).alias("predicted_price"),
+        F.when(has_model, F.col("_m.price_change")).otherwise(F.col("price_change")).alias("price_change"),
+        F.when(has_model, F.col("_m.price_change_pct")).otherwise(F.col("price_change_pct")).alias("price_change_pct"),
+        F.when(has_model, F.col("_m.signal")).otherwise(F.col("signal")).alias("signal"),
+        F.when(has_model, F.col("_m.confidence_score")).otherwise(F.col("confidence_score")).alias("confidence_score"),
+        F.when(has_model, F.lit("model")).otherwise(F.col("method")).alias("method"),
+        "source",
+        "requested_at",
+    )
+    rep = report(final).select(
+        "request_id", "symbol", "price_change_pct", "confidence", "prediction_date", F.col("data_source"),
+        F.col("model_info.signal").alias("signal"), F.col("model_info.method").alias("method"),
+    )
+    prices = final.select("request_id", "current_price", "predicted_price")
+    served = rep.join(prices, "request_id").select(
+        "request_id", "symbol", "current_price", "predicted_price", "price_change_pct", "signal", "confidence", "method",
+        "data_source", "prediction_date",
+    )
+    return write_table(served, new_output_dir(spark, "served_forecasts", out_dir))
+
+
+def serve_forecasts(spark: SparkSession, data_dir: str, bundle_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """All forecast requests answered with the newest saved bundle (rule-based when none is saved)."""
+    return serve(spark, data_dir, bundle_dir or latest_bundle(spark, out_dir), out_dir)
