@@ -268,3 +268,52 @@ def model_forecast(spark: SparkSession, data_dir: str, params: mdl.BoostParams =
     scored = mdl.regression(magnitude, mdl.up_probability(direction, newest), "predicted_return")
     return model_rule(scored)
 
+
+
+# --------------------------------------------------------------------------- research study
+
+
+def research_model_training(spark: SparkSession, data_dir: str, top_k: int = 20,
+                            boosted: mdl.BoostParams = mdl.NEXT_CLOSE_PRESET,
+                            forest: mdl.ForestParams = mdl.FOREST_PRESET) -> DataFrame:
+    """The research study: wide features, selection, scaling, boosted, forest and stacked models, a blend, diagnostics.
+
+    The wide research table (next-close target) is split 80/20 in time
+    order; the ``top_k`` features most correlated with the target on the
+    train rows are scaled by train medians and IQRs; a boosted regressor, a
+    forest and their elastic-net stack are fitted on train rows; their test
+    predictions, an equal-weight blend and the last-close baseline are
+    ranked by :func:`barsense.operators.evaluation.model_leaderboard`.
+    """
+    from barsense.operators import splits as spl
+    from barsense.operators.scaling import apply_robust_scale, robust_stats
+    from barsense.operators.selection import correlation_ranking
+    from barsense.plans import inputs
+    from barsense.plans.features import research_table
+    from barsense.plans.social import _daily_social
+    from barsense.sources.store import cut_lineage
+
+    wide = research_table(inputs.bars(spark, data_dir), _daily_social(spark, data_dir))
+    numeric = [f.name for f in wide.schema.fields
+               if f.dataType.typeName() in ("double", "long", "integer")
+               and f.name not in ("target", "open", "high", "low", "close", "volume", "dividends", "stock_splits")]
+    split = cut_lineage(spl.chronological_split(wide))
+    train = split.where(F.col("split") == "train")
+    chosen = [r["feature"] for r in correlation_ranking(train, numeric, "target", min_abs=0.0, k=top_k).collect()]
+    stats = robust_stats(train, chosen).collect()
+    scaled = apply_robust_scale(split, chosen, stats).select(*KEY, "row_idx", "split", "close", "target", *chosen).persist()
+    tr, te = scaled.where(F.col("split") == "train"), scaled.where(F.col("split") == "test")
+    stacked = mdl.stack_regressors(tr, te, chosen, "target", {"boosted": boosted, "forest": forest})
+    preds = stacked.select(*KEY, "target", "pred_boosted", "pred_forest", "stacked")
+    with_close = preds.join(te.select(*KEY, "close"), KEY)
+    models = F.array(
+        F.struct(F.lit("boosted").alias("model"), F.col("pred_boosted").alias("predicted")),
+        F.struct(F.lit("forest").alias("model"), F.col("pred_forest").alias("predicted")),
+        F.struct(F.lit("stacked").alias("model"), F.col("stacked").alias("predicted")),
+        F.struct(F.lit("blend_equal").alias("model"),
+                 ((F.col("pred_boosted") + F.col("pred_forest") + F.col("stacked")) / 3).alias("predicted")),
+        F.struct(F.lit("last_close").alias("model"), F.col("close").alias("predicted")),
+    )
+    long = with_close.select(*KEY, F.col("target").alias("actual"), "close", F.explode(models).alias("_m"))
+    long = long.select(*KEY, "_m.model", F.lit("test").alias("split"), "close", "actual", "_m.predicted")
+    return ev.model_leaderboard(long)
