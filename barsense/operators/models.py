@@ -118,7 +118,7 @@ def run_concurrently(fn, items, parallelism: int = 4):
 
 
 def cross_validate_direction(spark: SparkSession, indexed: DataFrame, folds: list[dict], features: list[str],
-                             params: BoostParams = DIRECTION_PRESET, parallelism: int = 4) -> DataFrame:
+                             params: BoostParams = DIRECTION_PRESET, parallelism: int = 5) -> DataFrame:
     """Per walk-forward fold: fit on its train range, score its validation range; then a summary row.
 
     ``folds`` holds small ``{fold, train_lo, train_hi, val_lo, val_hi}``
@@ -179,25 +179,26 @@ def draw_trials(space: SearchSpace, trials: int, seed: int) -> list[BoostParams]
 
 
 def tune_regressor(spark: SparkSession, indexed: DataFrame, folds: list[dict], features: list[str], label: str,
-                   space: SearchSpace = SearchSpace(), trials: int = 20, seed: int = 42, parallelism: int = 4,
+                   space: SearchSpace = SearchSpace(), trials: int = 20, seed: int = 42, parallelism: int = 8,
                    model_path: str | None = None) -> DataFrame:
     """Random search of boosted-tree settings by mean walk-forward validation MSE; the best is refitted and saved."""
     settings = draw_trials(space, trials, seed)
     idx = F.col("row_idx")
 
-    def score(item):
-        t, p = item
-        pipe = regressor_pipeline(features, p, "_pred")
-        errs = []
-        for f in folds:
-            train = indexed.where((idx >= f["train_lo"]) & (idx < f["train_hi"]))
-            val = indexed.where((idx >= f["val_lo"]) & (idx < f["val_hi"]))
-            model = fit(pipe, train, label)
-            e = regression(model, val, "_pred").agg(F.avg(F.pow(F.col("_pred") - F.col(label), 2))).first()[0]
-            errs.append(e)
-        return t, p, float(np.mean(errs))
-
-    results = run_concurrently(score, list(enumerate(settings)), parallelism)
+    def fold_mse(item):
+        t, f = item
+        pipe = regressor_pipeline(features, settings[t], "_pred")
+        train = indexed.where((idx >= f["train_lo"]) & (idx < f["train_hi"]))
+        val = indexed.where((idx >= f["val_lo"]) & (idx < f["val_hi"]))
+        model = fit(pipe, train, label)
+        return t, regression(model, val, "_pred").agg(F.avg(F.pow(F.col("_pred") - F.col(label), 2))).first()[0]
+
+    # every (trial, fold) fit is independent: one pool keeps the cluster busy across trials
+    per_fold = run_concurrently(fold_mse, [(t, f) for t in range(len(settings)) for f in folds], parallelism)
+    results = []
+    for t, p in enumerate(settings):
+        errs = [e for tt, e in per_fold if tt == t and e is not None]
+        results.append((t, p, float(np.mean(errs)) if errs else float("nan")))
     best_t = min(results, key=lambda r: (r[2], r[0]))[0]
     if model_path:
         all_train = indexed.where(idx < max(f["val_hi"] for f in folds)) if folds else indexed
