@@ -308,6 +308,132 @@ UNION ALL
 SELECT table_name, rows, symbols, distinct_times, first_ts, last_ts, missing_cells, rows - d FROM posts_p, posts_d
 """
 
+
+TEST_DIRECTIONS = f"""
+SELECT *, coalesce(CAST(actual > lag(actual) OVER w AS INTEGER), 0) AS y,
+          coalesce(CAST(predicted > lag(actual) OVER w AS INTEGER), 0) AS yhat
+FROM ({BASELINE_PREDICTIONS}) WHERE split = 'test'
+WINDOW w AS (PARTITION BY model, symbol ORDER BY ts)
+"""
+
+CLASSIFICATION_METRICS = f"""
+WITH p AS (SELECT label AS y, CAST(p_up > 0.5 AS INTEGER) AS yhat FROM ({BASELINE_PREDICTIONS})
+           WHERE model = 'drift' AND split = 'test'),
+c AS (SELECT count(*) FILTER (WHERE y = 1 AND yhat = 1)::DOUBLE AS tp, count(*) FILTER (WHERE y = 0 AND yhat = 1)::DOUBLE AS fp,
+             count(*) FILTER (WHERE y = 1 AND yhat = 0)::DOUBLE AS fn, count(*) FILTER (WHERE y = 0 AND yhat = 0)::DOUBLE AS tn FROM p),
+s AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS precision_up, coalesce(tp / nullif(tp + fn, 0), 0) AS recall_up,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS precision_down, coalesce(tn / nullif(tn + fp, 0), 0) AS recall_down,
+             tp + fn AS support_up, tn + fp AS support_down, tp + fp + fn + tn AS n FROM c),
+f AS (SELECT *, coalesce(2 * precision_up * recall_up / nullif(precision_up + recall_up, 0), 0) AS f1_up,
+             coalesce(2 * precision_down * recall_down / nullif(precision_down + recall_down, 0), 0) AS f1_down FROM s),
+m AS (SELECT coalesce((tp + tn) / nullif(n, 0), 0) AS accuracy, (recall_down + recall_up) / 2 AS balanced_accuracy,
+             (recall_down + recall_up) / 2 - 0.5 AS lift, precision_down, recall_down, f1_down, support_down,
+             precision_up, recall_up, f1_up, support_up,
+             (precision_down + precision_up) / 2 AS precision_macro, (recall_down + recall_up) / 2 AS recall_macro,
+             (f1_down + f1_up) / 2 AS f1_macro,
+             coalesce((precision_down * support_down + precision_up * support_up) / nullif(n, 0), 0) AS precision_weighted,
+             coalesce((recall_down * support_down + recall_up * support_up) / nullif(n, 0), 0) AS recall_weighted,
+             coalesce((f1_down * support_down + f1_up * support_up) / nullif(n, 0), 0) AS f1_weighted FROM f)
+UNPIVOT m ON COLUMNS(*) INTO NAME metric VALUE value
+"""
+
+ERROR_THRESHOLD_SWEEP = f"""
+WITH d AS ({TEST_DIRECTIONS}),
+t AS (SELECT * FROM (VALUES (1), (2), (5), (10)) v(threshold_pct)),
+j AS (SELECT d.model, t.threshold_pct, d.y, d.yhat, abs(d.predicted - d.actual) / (d.actual + 1e-8) < t.threshold_pct / 100.0 AS ok
+      FROM d, t),
+c AS (SELECT model, threshold_pct, count(*) FILTER (WHERE ok) AS rows,
+        count(*) FILTER (WHERE ok AND y = 1 AND yhat = 1)::DOUBLE AS tp, count(*) FILTER (WHERE ok AND y = 0 AND yhat = 1)::DOUBLE AS fp,
+        count(*) FILTER (WHERE ok AND y = 1 AND yhat = 0)::DOUBLE AS fn, count(*) FILTER (WHERE ok AND y = 0 AND yhat = 0)::DOUBLE AS tn
+      FROM j GROUP BY model, threshold_pct),
+s AS (SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS pu, coalesce(tp / nullif(tp + fn, 0), 0) AS ru,
+             coalesce(tn / nullif(tn + fn, 0), 0) AS pd, coalesce(tn / nullif(tn + fp, 0), 0) AS rd FROM c),
+f AS (SELECT *, coalesce(2 * pu * ru / nullif(pu + ru, 0), 0) AS fu, coalesce(2 * pd * rd / nullif(pd + rd, 0), 0) AS fd FROM s)
+SELECT model, CAST(threshold_pct AS INTEGER) AS threshold_pct, rows,
+       CASE WHEN rows > 0 THEN (tp + tn) / rows END AS accuracy,
+       CASE WHEN rows > 0 THEN (fd * (tn + fp) + fu * (tp + fn)) / rows END AS f1_weighted
+FROM f
+"""
+
+MODEL_LEADERBOARD = f"""
+WITH p AS (SELECT * FROM ({BASELINE_PREDICTIONS}) WHERE split = 'test'),
+a AS (SELECT model, sqrt(avg(power(predicted - actual, 2))) AS rmse,
+             1 - avg(power(predicted - actual, 2)) / nullif(var_pop(actual), 0) AS r2,
+             stddev_pop(predicted) / nullif(avg(predicted), 0) AS stability FROM p GROUP BY model),
+d AS ({DIRECTION_METRICS}),
+j AS (SELECT a.*, d.accuracy, d.f1_weighted FROM a JOIN d USING (model))
+SELECT model, rmse, r2, accuracy, f1_weighted,
+       100 * ((SELECT rmse FROM j WHERE model = 'last_close') - rmse) / nullif((SELECT rmse FROM j WHERE model = 'last_close'), 0) AS rmse_gain_pct,
+       stability, coalesce(stability < 0.5, false) AS stable,
+       row_number() OVER (ORDER BY rmse ASC NULLS LAST, model) = 1 AS best_rmse,
+       row_number() OVER (ORDER BY r2 DESC NULLS LAST, model) = 1 AS best_r2,
+       row_number() OVER (ORDER BY f1_weighted DESC NULLS LAST, model) = 1 AS best_f1
+FROM j
+"""
+
+PER_SYMBOL_METRICS = f"""
+WITH p AS (SELECT * FROM ({BASELINE_PREDICTIONS}) WHERE split = 'test'),
+h AS (SELECT *, coalesce(CAST((predicted > lag(predicted) OVER w) = (actual > lag(actual) OVER w) AS INTEGER), 1) AS hit
+      FROM p WINDOW w AS (PARTITION BY model, symbol ORDER BY ts)),
+g AS (SELECT model, symbol, count(*) AS rows, sqrt(avg(power(predicted - actual, 2))) AS rmse,
+             100 * avg(abs(predicted - actual) / nullif(actual, 0)) AS mape, avg(hit) AS direction_accuracy
+      FROM h GROUP BY model, symbol HAVING count(*) >= 5)
+SELECT *, CASE WHEN mape < 5 THEN 'Excellent' WHEN mape < 10 THEN 'Good' WHEN mape < 20 THEN 'Fair' ELSE 'Poor' END AS grade FROM g
+"""
+
+RECENT_METRICS = f"""
+WITH p AS (SELECT * FROM ({BASELINE_PREDICTIONS}) WHERE split = 'test'),
+d AS (SELECT DISTINCT CAST(ts AS DATE) AS day FROM p ORDER BY day DESC LIMIT 10),
+r AS (SELECT * FROM p WHERE CAST(ts AS DATE) IN (SELECT day FROM d)),
+h AS (SELECT *, CAST((predicted > lag(predicted) OVER w) = (actual > lag(actual) OVER w) AS INTEGER) AS hit
+      FROM r WINDOW w AS (PARTITION BY model, symbol ORDER BY ts)),
+g AS (SELECT model, symbol, count(*) AS rows, sqrt(avg(power(predicted - actual, 2))) AS rmse,
+             arg_min(actual, ts) AS a0, arg_max(actual, ts) AS a1, arg_min(predicted, ts) AS p0, arg_max(predicted, ts) AS p1,
+             avg(hit) AS direction_accuracy
+      FROM h GROUP BY model, symbol HAVING count(*) >= 3)
+SELECT model, symbol, rows, rmse, 100 * (a1 - a0) / nullif(a0, 0) AS actual_change_pct,
+       100 * (p1 - p0) / nullif(p0, 0) AS predicted_change_pct,
+       abs(100 * (a1 - a0) / nullif(a0, 0) - 100 * (p1 - p0) / nullif(p0, 0)) AS change_gap, direction_accuracy
+FROM g
+"""
+
+ERROR_DISTRIBUTION = f"""
+WITH p AS (SELECT *, abs(predicted - actual) AS e FROM ({BASELINE_PREDICTIONS}) WHERE split = 'test'),
+q AS (SELECT model, quantile_cont(e, 0.25) AS p25, quantile_cont(e, 0.5) AS p50, quantile_cont(e, 0.75) AS p75,
+             quantile_cont(e, 0.9) AS p90, quantile_cont(e, 0.95) AS p95 FROM p GROUP BY model),
+b AS (SELECT p.model, count(*) AS below_median_rows, sqrt(avg(power(predicted - actual, 2))) AS rmse_below_median,
+             1 - avg(power(predicted - actual, 2)) / nullif(var_pop(actual), 0) AS r2_below_median
+      FROM p JOIN q USING (model) WHERE p.e < q.p50 GROUP BY p.model)
+SELECT q.model, p25, p50, p75, p90, p95, coalesce(below_median_rows, 0) AS below_median_rows, rmse_below_median, r2_below_median
+FROM q LEFT JOIN b USING (model)
+"""
+
+ATTACH_SNAPSHOT_SENTIMENT = f"""
+WITH b AS ({CLEAN_BARS}),
+v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, day ORDER BY written_at) AS rn FROM sentiment_cache) WHERE rn = 1),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY day DESC) AS r FROM v) WHERE r = 1)
+SELECT b.symbol, b.ts, b.open, b.high, b.low, b.close, b.volume, b.dividends, b.stock_splits,
+       coalesce(l.positive_mean, 0.0) AS positive_mean, coalesce(l.negative_mean, 0.0) AS negative_mean,
+       coalesce(l.neutral_mean, 1.0) AS neutral_mean, coalesce(l.news_count, 1) AS news_count,
+       coalesce(l.news_count_7d_avg, 1.0) AS news_count_7d_avg, coalesce(l.news_count_30d_avg, 1.0) AS news_count_30d_avg
+FROM b LEFT JOIN l USING (symbol)
+"""
+
+LATEST_QUOTES = r"""
+WITH q AS (
+  SELECT quote_id, symbol, requested_at, json_extract(payload, '$.success') AS ok,
+         trim(json_extract_string(payload, '$.data.ltp')) AS ltp_text
+  FROM quote_payloads WHERE json_valid(payload)
+), u AS (
+  SELECT *, CAST(ltp_text AS DOUBLE) AS ltp FROM q
+  WHERE json_type(ok) = 'BOOLEAN' AND CAST(ok AS VARCHAR) = 'true'
+    AND regexp_full_match(ltp_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+)
+SELECT symbol, arg_max(ltp, (requested_at, quote_id)) AS ltp, max(requested_at) AS quoted_at,
+       arg_max(quote_id, (requested_at, quote_id)) AS quote_id
+FROM u GROUP BY symbol
+"""
+
 QUERIES = {
     "load_bars": LOAD_BARS,
     "latest_bars_per_symbol": LATEST_BARS_PER_SYMBOL,
@@ -332,4 +458,12 @@ QUERIES = {
     "roc_auc": ROC_AUC,
     "direction_metrics": DIRECTION_METRICS,
     "dataset_profile": DATASET_PROFILE,
+    "classification_metrics": CLASSIFICATION_METRICS,
+    "error_threshold_sweep": ERROR_THRESHOLD_SWEEP,
+    "model_leaderboard": MODEL_LEADERBOARD,
+    "per_symbol_metrics": PER_SYMBOL_METRICS,
+    "recent_metrics": RECENT_METRICS,
+    "error_distribution": ERROR_DISTRIBUTION,
+    "attach_snapshot_sentiment": ATTACH_SNAPSHOT_SENTIMENT,
+    "latest_quotes": LATEST_QUOTES,
 }
