@@ -72,7 +72,7 @@ a AS (SELECT symbol, avg(close) FILTER (WHERE rn <= 5) AS ma5, avg(close) FILTER
 m AS (SELECT *, greatest(least(coalesce((ma5 - ma20) / nullif(ma20, 0), 0), 0.05), -0.05) AS mv FROM a)
 SELECT symbol, c AS current_price, round(c * (1 + mv), 2) AS predicted_price,
        round(round(c * (1 + mv), 2) - c, 2) AS price_change, round(100 * mv, 2) AS price_change_pct,
-       CASE WHEN mv > 0 THEN 'BUY' ELSE 'SELL' END AS signal, 0.5 AS confidence_score,
+       CASE WHEN mv > 0 THEN 'BUY' ELSE 'SELL' END AS signal, 0.5::DOUBLE AS confidence_score,
        'moving_average' AS method, CAST(last_ts AS DATE) AS last_day
 FROM m
 """
@@ -434,6 +434,43 @@ SELECT symbol, arg_max(ltp, (requested_at, quote_id)) AS ltp, max(requested_at)
 FROM u GROUP BY symbol
 """
 
+
+DAILY_SIGNAL_BOARD = f"""
+WITH f AS ({MOVING_AVERAGE_FORECAST}), w AS (SELECT *, isodow(last_day) - 1 AS wd FROM f)
+SELECT symbol, last_day, current_price, predicted_price, price_change, price_change_pct, signal, confidence_score,
+       CAST(last_day + INTERVAL (3 + 2 * floor((least(wd, 4) + 3) / 5) - greatest(wd - 4, 0)) DAY AS DATE) AS prediction_date,
+       CASE WHEN 2 * abs(confidence_score - 0.5) >= 0.30 THEN 'high' WHEN 2 * abs(confidence_score - 0.5) >= 0.12 THEN 'medium'
+            ELSE 'low' END AS confidence,
+       format('{{:,.2f}}', current_price) AS current_price_formatted, format('{{:,.2f}}', predicted_price) AS predicted_price_formatted
+FROM w
+"""
+
+VOLATILITY_FORECAST = f"""
+WITH p AS (SELECT * FROM ({BASELINE_PREDICTIONS}) WHERE model IN ('mean_5', 'drift')),
+b AS (SELECT symbol, ts, any_value(close) AS close, avg(predicted / close - 1) AS e FROM p GROUP BY symbol, ts HAVING count(*) = 2),
+n AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM b) WHERE rn = 1),
+v AS ({ROLLING_VOLATILITY}),
+j AS (SELECT n.*, CASE WHEN v.volatility_7 IS NULL OR v.volatility_7 <= 0 THEN 0.015 ELSE v.volatility_7 END AS vol
+      FROM n LEFT JOIN v USING (symbol, ts)),
+m AS (SELECT *, least(greatest(CASE WHEN e > 0 THEN 1.0 ELSE -1.0 END * vol * sqrt(3), -0.12), 0.12) AS mv FROM j)
+SELECT symbol, close AS current_price, round(close * (1 + mv), 2) AS predicted_price,
+       round(round(close * (1 + mv), 2) - close, 2) AS price_change, round(100 * mv, 2) AS price_change_pct,
+       CASE WHEN e > 0 THEN 'BUY' ELSE 'SELL' END AS signal, 0.55::DOUBLE AS confidence_score, 'volatility' AS method
+FROM m
+"""
+
+VOLATILITY_STRATA_METRICS = f"""
+WITH p AS (SELECT * FROM ({BASELINE_PREDICTIONS}) WHERE split = 'test'),
+v AS ({ROLLING_VOLATILITY}),
+j AS (SELECT p.*, v.volatility_10 AS vol FROM p JOIN v USING (symbol, ts) WHERE v.volatility_10 IS NOT NULL),
+q AS (SELECT model, quantile_cont(vol, 0.25) AS q25, quantile_cont(vol, 0.75) AS q75 FROM j GROUP BY model),
+s AS (SELECT j.*, CASE WHEN vol > q75 THEN 'high' WHEN vol < q25 THEN 'low' END AS stratum FROM j JOIN q USING (model)),
+g AS (SELECT model, stratum, count(*) AS rows, sqrt(avg(power(predicted - actual, 2))) AS rmse,
+             1 - avg(power(predicted - actual, 2)) / nullif(var_pop(actual), 0) AS r2
+      FROM s WHERE stratum IS NOT NULL GROUP BY model, stratum)
+SELECT model, stratum, rows, CASE WHEN rows >= 21 THEN rmse END AS rmse, CASE WHEN rows >= 21 THEN r2 END AS r2 FROM g
+"""
+
 QUERIES = {
     "load_bars": LOAD_BARS,
     "latest_bars_per_symbol": LATEST_BARS_PER_SYMBOL,
@@ -466,4 +503,7 @@ QUERIES = {
     "error_distribution": ERROR_DISTRIBUTION,
     "attach_snapshot_sentiment": ATTACH_SNAPSHOT_SENTIMENT,
     "latest_quotes": LATEST_QUOTES,
+    "daily_signal_board": DAILY_SIGNAL_BOARD,
+    "volatility_forecast": VOLATILITY_FORECAST,
+    "volatility_strata_metrics": VOLATILITY_STRATA_METRICS,
 }
