@@ -59,11 +59,7 @@ def requested_symbols(requests: DataFrame) -> DataFrame:
 def chart_history_window(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 12, 31),
                          days: int = 140) -> DataFrame:
     """Bars of the requested symbols over the trailing ``days`` calendar days up to ``as_of``."""
-    lo = as_of - dt.timedelta(days=days)
-    hi = as_of + dt.timedelta(days=1)
-    b = inputs.bars(spark, data_dir).where(
-        (F.col("ts") >= F.lit(dt.datetime.combine(lo, dt.time()))) & (F.col("ts") < F.lit(dt.datetime.combine(hi, dt.time())))
-    )
+    b = inputs.bars(spark, data_dir, first_day=as_of - dt.timedelta(days=days), last_day=as_of)
     req = requested_symbols(inputs.table(spark, data_dir, "forecast_requests"))
     return b.join(req, "symbol", "left_semi").select(*BAR_COLUMNS)
 
