@@ -2,7 +2,7 @@
 
 Each stream processes micro-batches with ``foreachBatch``: it scores or
 cleans only the new rows, appends them to a log folder named by batch id
-(overwritten on retry, so a replayed batch never counts twice), recomputes
+(one folder per attempt; readers keep one complete attempt per batch, so a replayed batch never counts twice), recomputes
 the keys the batch touched from the log, and writes those keys as upserts.
 The current table is the newest upsert of every key.  The streaming
 checkpoint records which input files were committed, so a restarted stream

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barsense.operators.forecast import moving_average_forecast, newest_rows, signal_board
 from barsense.sources.landed import clean_bars
 from barsense.sources.schemas import RAW_BARS
-from barsense.streaming.log import current, run_available, write_batch
+from barsense.streaming.log import current, read_log, run_available, write_batch
 
 BOARD_COLUMNS = ["symbol", "last_day", "current_price", "predicted_price", "price_change", "price_change_pct", "signal",
                  "confidence_score", "prediction_date", "confidence"]
@@ -33,12 +33,12 @@ def forecast_stream(spark: SparkSession, source_dir: str, state_dir: str, histor
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, hist_root, batch_id)
         ss = batch.sparkSession
-        touched = clean_bars(ss.read.schema(RAW_BARS).parquet(os.path.join(hist_root, f"batch_id={batch_id}"))).select("symbol").distinct()
-        raw = ss.read.schema(RAW_BARS).parquet(hist_root)
+        touched = clean_bars(read_log(ss, hist_root, batch_id)).select("symbol").distinct()
+        raw = read_log(ss, hist_root)
         bars = clean_bars(raw).join(touched, "symbol", "left_semi")
         recent = newest_rows(bars, history).drop("rn")
         board = signal_board(moving_average_forecast(recent)).select(*BOARD_COLUMNS)
         write_batch(board, upsert_root, batch_id)
 
     run_available(stream, handle, os.path.join(state_dir, "checkpoint"), "forecasts")
-    return current(spark.read.parquet(upsert_root), ["symbol"])
+    return current(read_log(spark, upsert_root), ["symbol"])

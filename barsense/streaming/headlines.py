@@ -11,7 +11,7 @@ from barsense.functions.numeric import round_half_up
 from barsense.functions.timeparse import utc_day
 from barsense.operators import sentiment as sent
 from barsense.sources.schemas import HEADLINES
-from barsense.streaming.log import current, run_available, write_batch
+from barsense.streaming.log import current, read_log, run_available, write_batch
 
 
 def headline_sentiment_stream(spark: SparkSession, source_dir: str, state_dir: str, lexicon: DataFrame,
@@ -36,9 +36,9 @@ def headline_sentiment_stream(spark: SparkSession, source_dir: str, state_dir: s
         scored = sent.score_texts(titled, "title", lexicon, carry=["headline_id", "symbol", "pub_day"])
         write_batch(scored.select("headline_id", "symbol", "pub_day", "positive", "negative", "neutral"), log_root, batch_id)
         ss = batch.sparkSession
-        new = ss.read.parquet(os.path.join(log_root, f"batch_id={batch_id}"))
+        new = read_log(ss, log_root, batch_id)
         touched = new.select("symbol", F.explode(F.sequence("pub_day", F.date_add("pub_day", window_days - 1))).alias("day")).distinct()
-        log = ss.read.parquet(log_root).withColumn(
+        log = read_log(ss, log_root).withColumn(
             "day", F.explode(F.sequence("pub_day", F.date_add("pub_day", window_days - 1)))
         ).join(touched, ["symbol", "day"], "left_semi")
         rolled = log.groupBy("symbol", "day").agg(
@@ -50,7 +50,7 @@ def headline_sentiment_stream(spark: SparkSession, source_dir: str, state_dir: s
         write_batch(rolled, upsert_root, batch_id)
 
     run_available(unique, handle, os.path.join(state_dir, "checkpoint"), "headline_sentiment")
-    return current(spark.read.parquet(upsert_root), ["symbol", "day"])
+    return current(read_log(spark, upsert_root), ["symbol", "day"])
 
 
 def headline_sentiment_batch(headlines: DataFrame, lexicon: DataFrame, lateness_days: int = 3, window_days: int = 7) -> DataFrame:

@@ -1,16 +1,34 @@
-"""Batch-id keyed logs and upsert tables for ``foreachBatch`` sinks."""
+"""Batch-id keyed logs and upsert tables for ``foreachBatch`` sinks.
+
+Each attempt at a micro-batch writes a folder of its own,
+``root/batch_id=N/attempt=<id>``; nothing is overwritten or removed.  A
+failed attempt leaves no data files (output is committed at job end), and
+every complete attempt of a batch holds the same rows, so readers keep one
+complete attempt per batch and a replayed batch never counts twice.
+"""
 
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Writes one micro-batch's rows to ``root/batch_id=N``, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={batch_id}"))
+def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
+    """Writes one micro-batch attempt under ``root/batch_id=N`` and returns its folder."""
+    path = os.path.join(root, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return path
+
+
+def read_log(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Logged rows with their ``batch_id``, one complete attempt per batch (optionally one batch only)."""
+    path = root if batch_id is None else os.path.join(root, f"batch_id={batch_id}")
+    df = spark.read.option("basePath", root).parquet(path)
+    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return df.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def current(upserts: DataFrame, keys: list[str]) -> DataFrame:

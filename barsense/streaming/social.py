@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barsense.operators import sentiment as sent
 from barsense.sources.landed import clean_posts
 from barsense.sources.schemas import RAW_POSTS
-from barsense.streaming.log import current, run_available, write_batch
+from barsense.streaming.log import current, read_log, run_available, write_batch
 
 SCORED_LOG_COLUMNS = ["symbol", "day", "has_text", "likes", "retweets", "replies", "quotes", "positive", "neutral", "negative"]
 
@@ -32,10 +32,11 @@ def daily_social_stream(spark: SparkSession, source_dir: str, state_dir: str, le
         carry = ["symbol", "ts", "has_text", "likes", "retweets", "replies", "quotes"]
         scored = sent.score_texts(posts, "text", lexicon, carry=carry).withColumn("day", F.to_date("ts"))
         write_batch(scored.select(*SCORED_LOG_COLUMNS), log_root, batch_id)
-        touched = batch.sparkSession.read.parquet(os.path.join(log_root, f"batch_id={batch_id}")).select("symbol", "day").distinct()
-        log = batch.sparkSession.read.parquet(log_root).join(touched, ["symbol", "day"], "left_semi")
+        ss = batch.sparkSession
+        touched = read_log(ss, log_root, batch_id).select("symbol", "day").distinct()
+        log = read_log(ss, log_root).join(touched, ["symbol", "day"], "left_semi")
         rolled = sent.daily_social(log.withColumn("ts", F.col("day").cast("timestamp_ntz")))
         write_batch(rolled, upsert_root, batch_id)
 
     run_available(stream, handle, os.path.join(state_dir, "checkpoint"), "daily_social")
-    return current(spark.read.parquet(upsert_root), ["symbol", "day"])
+    return current(read_log(spark, upsert_root), ["symbol", "day"])
