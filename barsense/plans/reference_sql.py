@@ -471,6 +471,48 @@ g AS (SELECT model, stratum, count(*) AS rows, sqrt(avg(power(predicted - actual
 SELECT model, stratum, rows, CASE WHEN rows >= 21 THEN rmse END AS rmse, CASE WHEN rows >= 21 THEN r2 END AS r2 FROM g
 """
 
+
+APPEND_FORECAST_POINTS = f"""
+WITH b AS ({CLEAN_BARS}),
+r AS (SELECT symbol, CAST(ts AS DATE) AS day, close AS price, false AS is_forecast,
+             row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM b),
+f AS ({MOVING_AVERAGE_FORECAST}), w AS (SELECT *, isodow(last_day) - 1 AS wd FROM f)
+SELECT symbol, day, price, is_forecast FROM r WHERE rn <= 100
+UNION ALL
+SELECT symbol, CAST(last_day + INTERVAL (3 + 2 * floor((least(wd, 4) + 3) / 5) - greatest(wd - 4, 0)) DAY AS DATE),
+       predicted_price, true FROM w
+"""
+
+PARSE_CANDLE_PAYLOADS = r"""
+WITH p AS (
+  SELECT request_id, symbol, requested_at, payload FROM candle_payloads
+  WHERE json_valid(payload) AND json_type(json_extract(payload, '$.status')) = 'BOOLEAN'
+    AND CAST(json_extract(payload, '$.status') AS VARCHAR) = 'true'
+    AND json_type(json_extract(payload, '$.data')) = 'ARRAY'
+), c AS (
+  SELECT request_id, symbol, requested_at, unnest(CAST(json_extract(payload, '$.data') AS JSON[])) AS candle FROM p
+), e AS (
+  SELECT request_id, symbol, requested_at, json_array_length(candle) AS n,
+         trim(json_extract_string(candle, '$[0]')) AS t,
+         trim(json_extract_string(candle, '$[1]')) AS o, trim(json_extract_string(candle, '$[2]')) AS h,
+         trim(json_extract_string(candle, '$[3]')) AS l, trim(json_extract_string(candle, '$[4]')) AS cl,
+         trim(json_extract_string(candle, '$[5]')) AS v
+  FROM c WHERE json_type(candle) = 'ARRAY'
+), num AS (
+  SELECT *, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' AS rx FROM e
+)
+SELECT request_id, symbol, requested_at,
+       CASE WHEN regexp_full_match(t, '(\d{4})-(\d{2})-(\d{2})([ T](\d{2}):(\d{2}):(\d{2}))?([+-]\d{2}:\d{2})?')
+            THEN try_strptime(substr(t, 1, 10) || ' ' || coalesce(nullif(substr(t, 12, 8), ''), '00:00:00'), '%Y-%m-%d %H:%M:%S') END AS ts,
+       CASE WHEN regexp_full_match(o, rx) THEN CAST(o AS DOUBLE) END AS open,
+       CASE WHEN regexp_full_match(h, rx) THEN CAST(h AS DOUBLE) END AS high,
+       CASE WHEN regexp_full_match(l, rx) THEN CAST(l AS DOUBLE) END AS low,
+       CASE WHEN regexp_full_match(cl, rx) THEN CAST(cl AS DOUBLE) END AS close,
+       CASE WHEN n < 6 THEN 0 WHEN regexp_full_match(v, rx) THEN CAST(trunc(CAST(v AS DOUBLE)) AS BIGINT) END AS volume
+FROM num
+WHERE ts IS NOT NULL
+"""
+
 QUERIES = {
     "load_bars": LOAD_BARS,
     "latest_bars_per_symbol": LATEST_BARS_PER_SYMBOL,
@@ -506,4 +548,6 @@ QUERIES = {
     "daily_signal_board": DAILY_SIGNAL_BOARD,
     "volatility_forecast": VOLATILITY_FORECAST,
     "volatility_strata_metrics": VOLATILITY_STRATA_METRICS,
+    "append_forecast_points": APPEND_FORECAST_POINTS,
+    "parse_candle_payloads": PARSE_CANDLE_PAYLOADS,
 }
