@@ -513,6 +513,34 @@ FROM num
 WHERE ts IS NOT NULL
 """
 
+
+# Symbols of the clean panel: bar symbols that have at least one post whose time parses.
+PANEL_SYMBOLS = rf"""
+WITH b AS ({CLEAN_BARS}),
+p AS (SELECT DISTINCT upper(trim(symbol)) AS symbol FROM posts
+      WHERE regexp_full_match(datetime, '(\d{{4}})-(\d{{2}})-(\d{{2}})([ T](\d{{2}}):(\d{{2}}):(\d{{2}}))?([+-]\d{{2}}:\d{{2}})?')
+        AND try_strptime(substr(datetime, 1, 10) || ' ' || coalesce(nullif(substr(datetime, 12, 8), ''), '00:00:00'),
+                         '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT DISTINCT symbol FROM b WHERE symbol IN (SELECT symbol FROM p)
+"""
+
+ENCODE_SYMBOL = f"""
+WITH v AS (SELECT symbol, CAST(row_number() OVER (ORDER BY symbol) - 1 AS INTEGER) AS code FROM ({PANEL_SYMBOLS}))
+SELECT r.request_id, r.symbol, coalesce(v.code, 0) AS symbol_code
+FROM forecast_requests r LEFT JOIN v ON upper(r.symbol) = v.symbol
+"""
+
+CLASS_BALANCE = f"""
+WITH b AS ({CLEAN_BARS}),
+k AS (SELECT b.* FROM b WHERE symbol IN (SELECT symbol FROM ({PANEL_SYMBOLS}))),
+f AS (SELECT symbol, close, lead(close, 3) OVER (PARTITION BY symbol ORDER BY ts) AS fc FROM k),
+l AS (SELECT symbol, CAST(fc > close AS INTEGER) AS direction FROM f WHERE close IS NOT NULL AND close <> 0 AND fc IS NOT NULL),
+t AS (SELECT * FROM l WHERE symbol IN (SELECT symbol FROM l GROUP BY symbol HAVING count(*) >= 50))
+SELECT count(*) AS rows, avg(direction) AS up_share, 1 - avg(direction) AS down_share,
+       greatest(avg(direction), 1 - avg(direction)) AS majority_baseline
+FROM t
+"""
+
 QUERIES = {
     "load_bars": LOAD_BARS,
     "latest_bars_per_symbol": LATEST_BARS_PER_SYMBOL,
@@ -550,4 +578,6 @@ QUERIES = {
     "volatility_strata_metrics": VOLATILITY_STRATA_METRICS,
     "append_forecast_points": APPEND_FORECAST_POINTS,
     "parse_candle_payloads": PARSE_CANDLE_PAYLOADS,
+    "encode_symbol": ENCODE_SYMBOL,
+    "class_balance": CLASS_BALANCE,
 }
