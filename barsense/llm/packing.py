@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -14,12 +16,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from barsense.llm.common import saved
 from barsense.sources.tables import read_table
 
-#: Words that a task remembers the ids of before it starts anew.
-MAX_WORDS = 500_000
+#: How byte-level BPE tokenizers cut a text before they merge bytes.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Words that a worker remembers the ids of before it starts anew.
+MAX_WORDS = 700_000
 
 
 class WordEncoder:
@@ -30,31 +36,50 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.tokenizer = Tokenizer.from_file(path)
+        self.special = tuple(x.content for x in self.tokenizer.get_added_tokens_decoder().values())
+        # The file writes bytes as characters: visible ones as themselves, the others from code point 256 on.
+        visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        byte = {chr(x): x for x in visible} | {chr(256 + i): x for i, x in enumerate(x for x in range(256) if x not in visible)}
+        ranks = {bytes(map(byte.__getitem__, x)): i for x, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if x not in self.special}
+        self.words = Encoding("words", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
         self.known: dict[str, bytes | None] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        """Ids of words, by a faster reader of the same vocabulary; those of special tokens are left to ``_whole``."""
+        return [array("I", self.words.encode_ordinary(x)).tobytes() for x in texts]
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode words as they stand behind a space; closing punctuation is always a token of its own."""
+        bare = {x: base for x in new if (base := x.rstrip(".,;:!?")) != x and base[-1:].isalpha()}
+        plain = [x for x in {*new, *bare.values()} if x not in bare and x not in self.known and x and not x[-1].isspace()]
+        self.known.update(dict.fromkeys(new))
+        self.known.update(zip(plain, self._encode([f" {x}" for x in plain]), strict=True))
+        tails = [*{x[len(base) :] for x, base in bare.items()}]
+        closing = dict(zip(tails, self._encode(tails), strict=True))
+        self.known.update({x: self.known[base] + closing[x[len(base) :]] for x, base in bare.items()})
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            head, *parts = text.split(" ")
-            new = [x for x in {*parts} if x not in self.known]
-            if new:
-                if len(self.known) > MAX_WORDS:
-                    self.known.clear()
-                    new = [*{*parts}]
-                plain = [x for x in new if x and not x[-1].isspace()]
-                self.known.update(dict.fromkeys(new))
-                self.known.update(zip(plain, self._encode([f" {x}" for x in plain]), strict=True))
-            ids = [self.known[x] for x in parts]
-            if None in ids or head[-1:].isspace():
-                yield self._encode([text])[0]
-            else:
-                yield b"".join([*self._encode([head]), *ids])
+        for at in range(0, len(texts), 500):
+            some = texts[at : at + 500]
+            parts = [text.split(" ") for text in some]
+            heads = self._encode([x[0] for x in parts])
+            if len(self.known) > MAX_WORDS:
+                self.known.clear()
+            self._learn({x for own in parts for x in own[1:] if x not in self.known})
+            for text, head, own in zip(some, heads, parts, strict=True):
+                ids = [self.known[x] for x in own[1:]]
+                plain = None not in ids and not own[0][-1:].isspace() and not any(x in text for x in self.special)
+                yield b"".join([head, *ids]) if plain else self._whole(text)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for each worker process, which goes on to use it in later tasks."""
+    return WordEncoder(path)
 
 
 def plan_sequences(counts: dict[int, int], room: int) -> list[tuple[int, int, int, int, int]]:
@@ -104,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, room: int = 1024, end_id: in
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ranks, task = WordEncoder(tokenizer), Counter(), TaskContext.get().partitionId()
+        encoder, ranks, task = word_encoder(tokenizer), Counter(), TaskContext.get().partitionId()
         for batch in batches:
             rows = []
             for row, ids in enumerate(encoder.encode(batch.column(1).to_pylist())):
