@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barsense.functions.numeric import col_of
 
 # Accepted layout of a landed date-time text: date, optional time, optional offset.
-WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?(?:[+-]\d{2}:\d{2})?$"
+WALL_CLOCK_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):([0-5]\d))?(?:[+-]\d{2}:\d{2})?\z"
 
 
 def parse_wall_clock(text: Column | str) -> Column:

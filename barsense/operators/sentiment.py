@@ -17,7 +17,6 @@ from barsense.functions.numeric import round_half_up, safe_div
 from barsense.functions.text import NEGATION_FACTOR, clean_text, negated_tokens, negator_flags, tokens
 from barsense.functions.timeparse import utc_day
 from barsense.operators.joins import join_small
-from barsense.sources.tables import spread
 
 # Finance words whose valence replaces the base lexicon's (word, valence), by valence.
 FINANCE_VALENCE = [
@@ -66,11 +65,12 @@ def token_scores(texts: DataFrame, text_col: str, lexicon: DataFrame, id_col: st
     """One row per ``id_col`` with the six scores of its text, plus ``carry`` columns taken from the row.
 
     ``id_col`` must identify rows of ``texts``.  Texts without tokens keep a
-    row (``explode_outer``) and score zero.
+    row (``explode_outer``) and score zero.  Texts are dealt out by
+    ``id_col`` first, since a file scan may put many of them in one task.
     """
     # The token array is materialised as a column first: the negation lambda
     # looks back into it, and must not re-run the cleaning per token.
-    arr = spread(texts).select(id_col, *carry, tokens(clean_text(F.col(text_col))).alias("_toks"))
+    arr = texts.repartition(id_col).select(id_col, *carry, tokens(clean_text(F.col(text_col))).alias("_toks"))
     arr = arr.withColumn("_negs", negator_flags(F.col("_toks")))
     toks = arr.select(id_col, *carry, F.explode_outer(negated_tokens(F.col("_toks"), F.col("_negs"))).alias("_t")).select(
         id_col, *carry, F.col("_t.tok").alias("tok"), F.col("_t.negated").alias("negated")

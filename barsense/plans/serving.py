@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -225,7 +226,7 @@ def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     both = preds.groupBy("symbol", "ts").agg(
         F.count(F.lit(1)).alias("_n"),
         F.first("close").alias("close"),
-        F.avg(F.col("predicted") / F.col("close") - F.lit(1.0)).alias("_e"),
+        F.avg(safe_div("predicted", "close") - F.lit(1.0)).alias("_e"),
     ).where(F.col("_n") == 2)
     newest = newest_rows(both, 1)
     vol = ind.rolling_volatility(b).select("symbol", "ts", "volatility_7")
@@ -256,7 +257,9 @@ def refresh_snapshots(spark: SparkSession, store: str, headlines: DataFrame, lex
     computed = sent.headline_sentiment_as_of(headlines, lex, symbols, first_day, last_day)
     try:
         stored_keys = spark.read.parquet(store).select("symbol", "day")
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored_keys = None
     new = computed if stored_keys is None else computed.join(stored_keys, ["symbol", "day"], "left_anti")
     new = new.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("computed").alias("source"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barsense.functions.timeparse import parse_wall_clock
 
 BAR_COLUMNS = ["symbol", "ts", "open", "high", "low", "close", "volume", "dividends", "stock_splits"]
-PRICE_COLUMNS = ["open", "high", "low", "close", "dividends", "stock_splits"]
+PRICE_COLUMNS = ["open", "high", "low", "close"]
 POST_COLUMNS = ["post_id", "symbol", "ts", "text", "likes", "retweets", "replies", "quotes"]
 
 
@@ -34,6 +34,7 @@ def clean_bars(raw: DataFrame) -> DataFrame:
         normalise_symbol(F.col("symbol")).alias("symbol"),
         parse_wall_clock(F.col("datetime")).alias("ts"),
         *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in PRICE_COLUMNS],
+        *[F.col(c).cast("double").alias(c) for c in ("dividends", "stock_splits")],
         F.col("volume").cast("bigint").alias("volume"),
     ).where(F.col("ts").isNotNull())
     order = ["volume", "close", "open", "high", "low", "dividends", "stock_splits"]

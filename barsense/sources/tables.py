@@ -40,17 +40,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if schema is None:
         return spark.read.parquet(path)
     return spark.read.schema(schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than there are cores.
-
-    CPU-heavy per-row work (text cleaning and tokenising) would otherwise run
-    in as many tasks as the input has splits, which for a table stored as one
-    row group is a single task.  Large inputs already come in many splits
-    and pass through unchanged, so no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
