@@ -17,6 +17,7 @@ from barsense.functions.numeric import round_half_up, safe_div
 from barsense.functions.text import NEGATION_FACTOR, clean_text, negated_tokens, negator_flags, tokens
 from barsense.functions.timeparse import utc_day
 from barsense.operators.joins import join_small
+from barsense.sources.store import new_output_dir, write_table
 
 # Finance words whose valence replaces the base lexicon's (word, valence), by valence.
 FINANCE_VALENCE = [
@@ -109,13 +110,15 @@ def score_texts(df: DataFrame, text_col: str, lexicon: DataFrame, carry: list[st
 
     With ``carry`` the output keeps only those columns (they ride along the
     per-text aggregation and no join back is needed); without it every input
-    column is kept by joining the scores back on a row id.
+    column is kept by joining the scores back on a row id, which is written
+    out first: a second run of ``df`` could number its rows otherwise.
     """
     rid = "_rid"
     with_id = df.withColumn(rid, F.monotonically_increasing_id())
     if carry is not None:
         out = token_scores(with_id, text_col, lexicon, rid, carry)
         return out.withColumn("combined_polarity", (F.col("polarity") + F.col("compound")) / 2).drop(rid)
+    with_id = write_table(with_id, new_output_dir(df.sparkSession, "numbered_texts"))
     scores = token_scores(with_id, text_col, lexicon, rid, [])
     out = with_id.join(scores, rid, "inner").drop(rid)
     return out.withColumn("combined_polarity", (F.col("polarity") + F.col("compound")) / 2)
@@ -231,33 +234,39 @@ def has_title(c: Column) -> Column:
 
 
 def headline_sentiment_as_of(headlines: DataFrame, lexicon: DataFrame, symbols: DataFrame, first_day, last_day,
-                             window_days: int = 7, limit: int = 20) -> DataFrame:
+                             window_days: int = 7, limit: int = 20, stored: DataFrame | None = None) -> DataFrame:
     """Snapshot values per (symbol, day) for every symbol in ``symbols`` and day from ``first_day`` to ``last_day``.
 
+    The (symbol, day) keys in ``stored`` are left out before any title is ranked or scored.
+
     A day's titles are those published on the ``window_days`` UTC days ending
     on it; the ``limit`` newest (ties: greater id) are taken, then null or
     empty titles are skipped and the rest scored.  Means are rounded to 4 dp;
     the three counts all equal the number of scored titles.  No titles give
     0, 0, 1 and counts 0.
 
-    Each headline is scored once and then assigned to the (at most
-    ``window_days``) requested days whose window holds it; the newest-first
-    rank runs per (symbol, day), a partition bounded by one window of news.
+    Each headline is assigned to the (at most ``window_days``) wanted days
+    whose window holds it and ranked there; its days are then gathered, and
+    it is scored once for all of them.
     """
     lo, hi = F.to_date(F.lit(str(first_day))), F.to_date(F.lit(str(last_day)))
+    keys = symbols.select("symbol").distinct().withColumn("day", F.explode(F.sequence(lo, hi)))
+    if stored is not None:
+        keys = keys.join(stored, ["symbol", "day"], "left_anti")
     h = first_fetch(headlines).withColumn("pub_day", utc_day("published_at"))
     h = h.where((F.col("pub_day") >= F.date_sub(lo, window_days - 1)) & (F.col("pub_day") <= hi))
     h = h.withColumn("day", F.explode(F.sequence(F.greatest("pub_day", lo), F.least(F.date_add("pub_day", window_days - 1), hi))))
+    h = h.join(keys, ["symbol", "day"], "left_semi")
     w = Window.partitionBy("symbol", "day").orderBy(F.col("published_at").desc(), F.col("headline_id").desc())
     top = h.withColumn("_rank", F.row_number().over(w)).where((F.col("_rank") <= limit) & has_title(F.col("title")))
-    scored = score_texts(top, "title", lexicon, carry=["symbol", "day"])
+    titles = top.groupBy("headline_id", "symbol", "title").agg(F.collect_list("day").alias("days"))
+    scored = score_texts(titles, "title", lexicon, carry=["symbol", "days"]).withColumn("day", F.explode("days"))
     agg = scored.groupBy("symbol", "day").agg(
         round_half_up(F.avg("positive"), 4).alias("positive_mean"),
         round_half_up(F.avg("negative"), 4).alias("negative_mean"),
         round_half_up(F.avg("neutral"), 4).alias("neutral_mean"),
         F.count(F.lit(1)).alias("news_count"),
     )
-    keys = symbols.select("symbol").distinct().withColumn("day", F.explode(F.sequence(lo, hi)))
     out = keys.join(agg, ["symbol", "day"], "left")
     n = F.coalesce(F.col("news_count"), F.lit(0)).cast("bigint")
     return out.select(

@@ -177,7 +177,8 @@ def cascade(requests: DataFrame, quotes: DataFrame, candles: DataFrame, bars: Da
     )
 
 
-def _cascade(spark, data_dir) -> DataFrame:
+def answered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cascade's answers with the time of each request."""
     return cascade(
         inputs.table(spark, data_dir, "forecast_requests"),
         inputs.table(spark, data_dir, "quote_payloads"),
@@ -188,7 +189,7 @@ def _cascade(spark, data_dir) -> DataFrame:
 
 def forecast_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forecast request answered from live quote and candles, quote only, or stored bars."""
-    return _cascade(spark, data_dir).select(*CASCADE_COLUMNS)
+    return answered_requests(spark, data_dir).select(*CASCADE_COLUMNS)
 
 
 def report(answers: DataFrame, horizon: int = 3) -> DataFrame:
@@ -216,7 +217,7 @@ def report(answers: DataFrame, horizon: int = 3) -> DataFrame:
 
 def forecast_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The report users see for each answered forecast request; written."""
-    return write_table(report(_cascade(spark, data_dir)), new_output_dir(spark, "forecast_report", out_dir))
+    return write_table(report(answered_requests(spark, data_dir)), new_output_dir(spark, "forecast_report", out_dir))
 
 
 def volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,14 +255,13 @@ def refresh_snapshots(spark: SparkSession, store: str, headlines: DataFrame, lex
     and appended; rerunning after a stop (or over its own output) finds no
     missing key and adds nothing.
     """
-    computed = sent.headline_sentiment_as_of(headlines, lex, symbols, first_day, last_day)
     try:
-        stored_keys = spark.read.parquet(store).select("symbol", "day")
+        stored = spark.read.parquet(store).select("symbol", "day")
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        stored_keys = None
-    new = computed if stored_keys is None else computed.join(stored_keys, ["symbol", "day"], "left_anti")
+        stored = None
+    new = sent.headline_sentiment_as_of(headlines, lex, symbols, first_day, last_day, stored=stored)
     new = new.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("computed").alias("source"),
                      F.current_timestamp().alias("written_at"))
     new.write.mode("append").partitionBy("day").parquet(store)

@@ -13,55 +13,60 @@ from barsense.operators import sentiment as sent
 from barsense.sources.schemas import HEADLINES
 from barsense.streaming.log import current, read_log, run_available, write_batch
 
+FETCHED = ["fetched_at", "published_at", "symbol", "title"]
+SCORES = ["positive", "negative", "neutral"]
+
+
+def _on_time(headlines: DataFrame, lateness_days: int) -> DataFrame:
+    return headlines.where(F.col("fetched_at") <= F.col("published_at") + F.expr(f"INTERVAL {lateness_days} DAYS"))
+
+
+def _days(headlines: DataFrame, window_days: int) -> DataFrame:
+    """Each headline with a title, once for every ``day`` whose window holds it."""
+    day = utc_day("published_at")
+    return headlines.where(sent.has_title(F.col("title"))).withColumn("day", F.explode(F.sequence(day, F.date_add(day, window_days - 1))))
+
+
+def _roll_up(days: DataFrame) -> DataFrame:
+    means = [round_half_up(F.avg(c), 4).alias(f"{c}_mean") for c in SCORES]
+    return days.groupBy("symbol", "day").agg(*means, F.count("positive").alias("news_count"))
+
 
 def headline_sentiment_stream(spark: SparkSession, source_dir: str, state_dir: str, lexicon: DataFrame,
                               lateness_days: int = 3, window_days: int = 7, files_per_batch: int = 1) -> DataFrame:
     """Keeps each symbol's trailing ``window_days`` news sentiment per UTC day current; returns the current table.
 
     Rows fetched more than ``lateness_days`` after publication are dropped.
-    Repeats of a headline id are dropped by a streaming de-duplication on
-    ``(headline_id, published_at)`` under a watermark of ``lateness_days`` on
-    the publication time, which bounds its state.  Each batch's titles are
-    scored once and logged; the (symbol, day) keys whose window they fall in
-    are recomputed from the log and upserted.
+    A headline id counts once, by its earliest-fetched row, in whichever
+    batch that arrives.  Each batch's titles are scored once and logged; the
+    days that any logged row of their ids falls in are then recomputed from
+    the rows that count, and upserted.  A day that a headline has left keeps
+    an entry with no news, which the returned table leaves out.
     """
     log_root = os.path.join(state_dir, "scored_headlines")
     upsert_root = os.path.join(state_dir, "rollup")
     stream = spark.readStream.schema(HEADLINES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    on_time = stream.where(F.col("fetched_at") <= F.col("published_at") + F.expr(f"INTERVAL {lateness_days} DAYS"))
-    unique = on_time.withWatermark("published_at", f"{lateness_days} days").dropDuplicates(["headline_id", "published_at"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        titled = batch.where(sent.has_title(F.col("title"))).withColumn("pub_day", utc_day("published_at"))
-        scored = sent.score_texts(titled, "title", lexicon, carry=["headline_id", "symbol", "pub_day"])
-        write_batch(scored.select("headline_id", "symbol", "pub_day", "positive", "negative", "neutral"), log_root, batch_id)
+        scored = sent.score_texts(sent.first_fetch(batch), "title", lexicon, carry=["headline_id", *FETCHED])
+        write_batch(scored.select("headline_id", *FETCHED, *SCORES), log_root, batch_id)
         ss = batch.sparkSession
-        new = read_log(ss, log_root, batch_id)
-        touched = new.select("symbol", F.explode(F.sequence("pub_day", F.date_add("pub_day", window_days - 1))).alias("day")).distinct()
-        log = read_log(ss, log_root).withColumn(
-            "day", F.explode(F.sequence("pub_day", F.date_add("pub_day", window_days - 1)))
-        ).join(touched, ["symbol", "day"], "left_semi")
-        rolled = log.groupBy("symbol", "day").agg(
-            round_half_up(F.avg("positive"), 4).alias("positive_mean"),
-            round_half_up(F.avg("negative"), 4).alias("negative_mean"),
-            round_half_up(F.avg("neutral"), 4).alias("neutral_mean"),
-            F.count(F.lit(1)).alias("news_count"),
-        )
+        log = read_log(ss, log_root)
+        ids = read_log(ss, log_root, batch_id).select(F.col("headline_id").alias("new_id")).distinct()
+        seen = log.join(ids, F.col("headline_id").eqNullSafe(F.col("new_id")), "left_semi")
+        touched = _days(seen, window_days).select(F.col("symbol").alias("of"), F.col("day").alias("on")).distinct()
+        counted = log.groupBy("headline_id").agg(F.min(F.struct(*FETCHED, *SCORES)).alias("first")).select("first.*")
+        same = F.col("symbol").eqNullSafe(F.col("of")) & (F.col("day") == F.col("on"))
+        days = touched.join(_days(counted, window_days), same, "left")
+        rolled = _roll_up(days.select(F.col("of").alias("symbol"), F.col("on").alias("day"), *SCORES))
         write_batch(rolled, upsert_root, batch_id)
 
-    run_available(unique, handle, os.path.join(state_dir, "checkpoint"), "headline_sentiment")
-    return current(read_log(spark, upsert_root), ["symbol", "day"])
+    run_available(_on_time(stream, lateness_days), handle, os.path.join(state_dir, "checkpoint"), "headline_sentiment")
+    return current(read_log(spark, upsert_root), ["symbol", "day"]).where("news_count > 0")
 
 
 def headline_sentiment_batch(headlines: DataFrame, lexicon: DataFrame, lateness_days: int = 3, window_days: int = 7) -> DataFrame:
     """The batch twin of :func:`headline_sentiment_stream` over a whole headlines table."""
-    on_time = headlines.where(F.col("fetched_at") <= F.col("published_at") + F.expr(f"INTERVAL {lateness_days} DAYS"))
-    first = sent.first_fetch(on_time).where(sent.has_title(F.col("title"))).withColumn("pub_day", utc_day("published_at"))
-    scored = sent.score_texts(first, "title", lexicon, carry=["headline_id", "symbol", "pub_day"])
-    days = scored.withColumn("day", F.explode(F.sequence("pub_day", F.date_add("pub_day", window_days - 1))))
-    return days.groupBy("symbol", "day").agg(
-        round_half_up(F.avg("positive"), 4).alias("positive_mean"),
-        round_half_up(F.avg("negative"), 4).alias("negative_mean"),
-        round_half_up(F.avg("neutral"), 4).alias("neutral_mean"),
-        F.count(F.lit(1)).alias("news_count"),
-    )
+    first = sent.first_fetch(_on_time(headlines, lateness_days))
+    scored = sent.score_texts(first, "title", lexicon, carry=FETCHED)
+    return _roll_up(_days(scored, window_days))
