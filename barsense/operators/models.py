@@ -214,29 +214,37 @@ def tune_regressor(spark: SparkSession, indexed: DataFrame, folds: list[dict], f
 
 def stack_regressors(train: DataFrame, test: DataFrame, features: list[str], label: str,
                      bases: dict[str, BoostParams | ForestParams], folds: int = 3, reg: float = 0.01,
-                     l1_ratio: float = 0.5, parallelism: int = 4) -> DataFrame:
+                     l1_ratio: float = 0.5, parallelism: int = 8) -> DataFrame:
     """Elastic-net meta model over out-of-fold base predictions from ``folds`` time-ordered blocks of the train rows.
 
     Each block's base predictions come from models fitted on the other
-    blocks; the meta model sees only those.  Bases are then refitted on all
-    train rows to score ``test``.  ``train`` needs ``row_idx``.
+    blocks; the meta model sees only those.  Bases fitted on all train rows
+    score ``test``.  No fit needs another one's result, so all of them are
+    submitted side by side.  ``train`` needs ``row_idx``.
     """
     n = train.agg(F.max("row_idx") + 1).first()[0] or 0
     size = -(-n // folds)
     names = list(bases)
     idx = F.col("row_idx")
+    everything = folds
 
-    def oof(k):
-        lo, hi = k * size, min(n, (k + 1) * size)
-        block = train.where((idx >= lo) & (idx < hi))
-        rest = train.where((idx < lo) | (idx >= hi))
-        out = block.select("symbol", "ts", label, *features)
+    def base(job):
+        k, name = job
+        rows = train if k == everything else train.where((idx < k * size) | (idx >= (k + 1) * size))
+        return fit(regressor_pipeline(features, bases[name], f"pred_{name}"), rows, label)
+
+    jobs = [(k, name) for k in range(folds + 1) for name in names]
+    fitted = dict(zip(jobs, run_concurrently(base, jobs, parallelism), strict=True))
+
+    def predicted(rows, k):
         for name in names:
-            m = fit(regressor_pipeline(features, bases[name], f"pred_{name}"), rest, label)
-            out = m.transform(out).drop("features")
-        return out.select("symbol", "ts", label, *[f"pred_{b}" for b in names])
+            rows = fitted[k, name].transform(rows).drop("features")
+        return rows
 
-    parts = run_concurrently(oof, list(range(folds)), parallelism)
+    parts = []
+    for k in range(folds):
+        block = train.where((idx >= k * size) & (idx < (k + 1) * size)).select("symbol", "ts", label, *features)
+        parts.append(predicted(block, k).select("symbol", "ts", label, *[f"pred_{b}" for b in names]))
     meta_in = parts[0]
     for p in parts[1:]:
         meta_in = meta_in.unionByName(p)
@@ -246,11 +254,7 @@ def stack_regressors(train: DataFrame, test: DataFrame, features: list[str], lab
                          elasticNetParam=l1_ratio),
     ])
     meta = meta_pipe.fit(with_label(meta_in, label))
-    scored = test
-    for name in names:
-        m = fit(regressor_pipeline(features, bases[name], f"pred_{name}"), train, label)
-        scored = m.transform(scored).drop("features")
-    return meta.transform(scored).drop("meta_features")
+    return meta.transform(predicted(test, everything)).drop("meta_features")
 
 
 # --------------------------------------------------------------------------- bundle

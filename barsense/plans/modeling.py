@@ -172,11 +172,21 @@ def combine_selections(spark: SparkSession, data_dir: str, cap: int = 50) -> Dat
 # --------------------------------------------------------------------------- production training and bundle
 
 
+def _fit_pair(train: DataFrame, params: mdl.BoostParams, *others):
+    """The direction and the return model, fitted side by side with whatever the ``others`` do; their results follow."""
+    fits = [
+        lambda: mdl.fit(mdl.direction_pipeline(FEATURES, params), train, "direction"),
+        lambda: mdl.fit(mdl.regressor_pipeline(FEATURES, params), train, "forward_return"),
+        *others,
+    ]
+    return mdl.run_concurrently(lambda fit: fit(), fits, len(fits))
+
+
 def _train_models(spark, data_dir, params: mdl.BoostParams, cv: bool = True):
     s = _split(spark, data_dir)
     train, test = s.where(F.col("split") == "train"), s.where(F.col("split") == "test")
-    direction = mdl.fit(mdl.direction_pipeline(FEATURES, params), train, "direction")
-    magnitude = mdl.fit(mdl.regressor_pipeline(FEATURES, params), train, "forward_return")
+    validate = [lambda: mdl.cross_validate_direction(spark, s, _fold_dicts(s), FEATURES, params)] if cv else []
+    direction, magnitude, *validated = _fit_pair(train, params, *validate)
     scored = mdl.up_probability(direction, test)
     m = mdl.fold_metrics(scored)
     rep = {r["metric"]: r["value"] for r in ev.classification_metrics(scored.withColumnRenamed("direction", "label")).collect()}
@@ -187,8 +197,8 @@ def _train_models(spark, data_dir, params: mdl.BoostParams, cv: bool = True):
         F.avg(F.when(F.col("split") == "test", F.col("direction"))).alias("test_up"),
     ).first()
     cv_acc = [None, None]
-    if cv:
-        folds = mdl.cross_validate_direction(spark, s, _fold_dicts(s), FEATURES, params).where("fold IS NULL").first()
+    if validated:
+        folds = validated[0].where("fold IS NULL").first()
         cv_acc = [folds["accuracy"], folds["std_accuracy"]]
 
     def r4(v):
@@ -260,9 +270,7 @@ def model_rule(scored: DataFrame, cap: float = 0.15, keep: list[str] | None = No
 def model_forecast(spark: SparkSession, data_dir: str, params: mdl.BoostParams = mdl.DIRECTION_PRESET) -> DataFrame:
     """Three-day forecast per symbol from its newest production-feature row, by the direction and return models."""
     s = _split(spark, data_dir)
-    train = s.where(F.col("split") == "train")
-    direction = mdl.fit(mdl.direction_pipeline(FEATURES, params), train, "direction")
-    magnitude = mdl.fit(mdl.regressor_pipeline(FEATURES, params), train, "forward_return")
+    direction, magnitude = _fit_pair(s.where(F.col("split") == "train"), params)
     vocab = symbol_vocabulary(panel_symbols(spark, data_dir))
     newest = newest_rows(production_features(panel(spark, data_dir), vocab), 1).drop("rn")
     scored = mdl.regression(magnitude, mdl.up_probability(direction, newest), "predicted_return")
