@@ -79,14 +79,15 @@ def production_features(panel: DataFrame, vocabulary: DataFrame, fill: str = "fo
                         extra: tuple[str, ...] = ()) -> DataFrame:
     """The 52 production features, in their fixed order, for every panel row.
 
-    Missing inputs become 0 first and every feature is computed from those
+    Missing inputs (null values or absent columns) become 0 first and every feature is computed from those
     values; the remaining gaps (warm-up rows, zero divisors) then take the
     symbol's latest earlier value and finally 0.  ``fill='backward'`` takes
     the earliest *later* value instead, which looks ahead in time.  All
     windows share the symbol partitioning.  ``extra`` columns are carried.
     """
+    present = {c: F.col(c).cast("double") for c in PRODUCTION_INPUTS if c in panel.columns}
     base = panel.select(
-        "symbol", "ts", *extra, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in PRODUCTION_INPUTS]
+        "symbol", "ts", *extra, *[F.coalesce(present.get(c, F.lit(0.0)), F.lit(0.0)).alias(c) for c in PRODUCTION_INPUTS]
     )
     base = encode_symbols(base, vocabulary, F.col("symbol"))
     x = ind.lagged_values(base, ["close", "volume", "positive_mean", "news_count", "negative_mean"])
@@ -121,6 +122,13 @@ def production_features(panel: DataFrame, vocabulary: DataFrame, fill: str = "fo
     return forward_fill(out, PRODUCTION_FEATURES, default=0.0)
 
 
+def labelled_rows(panel: DataFrame, horizon: int = 3, min_rows: int = 50) -> DataFrame:
+    """Rows with forward labels, of symbols that have at least ``min_rows`` of them; needs ``symbol``, ``ts`` and ``close``."""
+    labelled = ind.forward_targets(panel, horizon=horizon)
+    counted = labelled.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
+    return counted.where(F.col("_n") >= min_rows).drop("_n")
+
+
 def training_rows(panel: DataFrame, vocabulary: DataFrame, horizon: int = 3, min_rows: int = 50,
                   fill: str = "forward") -> DataFrame:
     """Labelled production rows: codes over ``vocabulary`` (all panel symbols), forward labels, a minimum history,
@@ -129,9 +137,7 @@ def training_rows(panel: DataFrame, vocabulary: DataFrame, horizon: int = 3, min
     Features are computed over the kept labelled rows only, so their frames
     skip the dropped rows.
     """
-    labelled = ind.forward_targets(panel, horizon=horizon)
-    counted = labelled.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("symbol")))
-    kept = counted.where(F.col("_n") >= min_rows).drop("_n")
+    kept = labelled_rows(panel, horizon, min_rows)
     feats = production_features(kept, vocabulary, fill=fill, extra=("direction", "forward_return"))
     return feats.select("symbol", "ts", *PRODUCTION_FEATURES, "direction", "forward_return")
 

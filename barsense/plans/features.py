@@ -55,9 +55,19 @@ def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_table(training_table(spark, data_dir), new_output_dir(spark, "training_set", out_dir))
 
 
+def label_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and labels of the training rows, written to the shared folder.
+
+    Which rows are kept follows from closes and from which symbols have
+    posts, so no post is scored and no feature is built.
+    """
+    closes = inputs.bars(spark, data_dir).select(*KEY, "close").join(panel_symbols(spark, data_dir), "symbol", "left_semi")
+    return write_table(feat.labelled_rows(closes, horizon=3, min_rows=50), new_output_dir(spark, "labels"))
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up and down shares of the training labels and the majority-class baseline."""
-    t = training_table(spark, data_dir)
+    t = label_table(spark, data_dir)
     out = t.agg(F.count(F.lit(1)).alias("rows"), F.avg("direction").alias("up_share"))
     out = out.withColumn("down_share", F.lit(1.0) - F.col("up_share"))
     return out.withColumn("majority_baseline", F.greatest("up_share", "down_share"))
@@ -70,11 +80,11 @@ def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time-ordered row numbers of the training rows and the 80/20 train/test mark."""
-    return split_table(spark, data_dir).select(*KEY, "row_idx", "split")
+    return spl.chronological_split(label_table(spark, data_dir)).select(*KEY, "row_idx", "split")
 
 
 def _train_count(spark, data_dir) -> DataFrame:
-    return split_table(spark, data_dir).where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("n"))
+    return chronological_split(spark, data_dir).where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("n"))
 
 
 def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
