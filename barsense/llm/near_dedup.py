@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ STAR = 64
 #: Bits in which the one-bit-a-slot sketches of a candidate pair may differ. A pair with a similarity of 0.75 differs
 #: in 16 on average, with a standard deviation of 3.7.
 SKETCH_RADIUS = 34
+#: Documents, and shingles, of a crowded bucket that one block of it holds on average.
+BLOCK, BLOCK_SHINGLES = 512, 1_000_000
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -94,10 +97,21 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from rows sorted by bucket: each with the few before it and with the centre of its star."""
+    """Pairs from rows sorted by bucket: each with the few before it and with the centre of its star.
+
+    Buckets where that may leave pairs out, because they have more rows or go on in another batch, are returned too, as
+    rows with ``bucket`` and a member in ``a``.
+    """
     before = None
     for batch in batches:
+        if not batch.num_rows:
+            continue
         rows = np.stack([batch.column(i).to_numpy() for i in (0, 2, 3, 4, 5)])
+        _, run, length = np.unique(rows[0], return_inverse=True, return_counts=True)
+        crowded = (length[run] > NEIGHBOURS + 1) | (rows[0] == rows[0, 0]) | (rows[0] == rows[0, -1])
+        members = pa.array(rows[0, crowded]), pa.array(rows[1, crowded])
+        none = pa.nulls(len(members[0]), pa.int64())
+        yield pa.RecordBatch.from_arrays([*members, none, none.cast(pa.int32())], ["bucket", "a", "b", "apart"])
         if before is not None:
             rows = np.concatenate([before, rows], axis=1)
         before = rows[:, -NEIGHBOURS:]
@@ -112,7 +126,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apart = np.bitwise_count((low[x] ^ low[y]).view(np.uint64)).astype(np.int32) + np.bitwise_count((high[x] ^ high[y]).view(np.uint64))
         x, y, apart = (side[apart <= SKETCH_RADIUS] for side in (x, y, apart))
         found = np.unique(np.stack([np.minimum(key[x], key[y]), np.maximum(key[x], key[y]), apart]), axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1]), pa.array(found[2].astype(np.int32))], ["a", "b", "apart"])
+        none = pa.nulls(found.shape[1], pa.int64())
+        yield pa.RecordBatch.from_arrays([none, pa.array(found[0]), pa.array(found[1]), pa.array(found[2].astype(np.int32))], ["bucket", "a", "b", "apart"])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,6 +153,56 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return saved(both.mapInArrow(alike, "a long, b long"), "near-dedup")
 
 
+def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many hashes each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, place, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times[place] > 1
+    _, place = np.unique(place[shared], return_inverse=True)
+    order = np.argsort(place, kind="stable")
+    owner, place = owner[shared][order], place[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(place.max(initial=-1)) + 1, 4096):
+        low, high = np.searchsorted(place, [start, start + 4096])
+        has = np.zeros((len(sets), 4096), np.float32)
+        has[owner[low:high], place[low:high] - start] = 1
+        common += has @ has.T
+    np.fill_diagonal(common, [len(x) for x in sets])
+    return common
+
+
+def _links_between_groups(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the groups of ``members`` (``bucket``, ``key``, ``n_shingles``, ``component``).
+
+    Compares every two documents of a bucket that are not in one group yet.  A bucket is cut into blocks, and each pair
+    of blocks is a task's group of its own; it returns at most one link for each document.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    mixed = members.groupBy("bucket").agg(blocks, F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    partners = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(F.least(x, "block").alias("low"), F.greatest(x, "block").alias("high")))
+    members = members.join(mixed.select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
+    members = saved(members.select("bucket", "key", "component", F.explode(partners).alias("pair")), "near-dedup")
+    sets = docs.join(members.select("key").distinct(), "key", "left_semi").mapInArrow(_shingle_sets, "key long, shingles binary")
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        own = group["component"].to_numpy()
+        reached = own.copy()
+        if (own != own[0]).any():
+            sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
+            size = np.array([len(x) for x in sets])
+            common = common_shingles(sets).astype(np.int64)
+            linked = 100 * common >= percent * (size[:, None] + size - common)
+            while True:
+                further = np.where(linked, reached, reached[:, None]).min(axis=1)
+                if (further == reached).all():
+                    break
+                reached = further
+        found = own != reached
+        return pd.DataFrame({"a": own[found], "b": reached[found]}).drop_duplicates()
+
+    return members.join(sets, "key").groupBy("bucket", "pair").applyInPandas(compare, "a long, b long")
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     """Link documents whose word shingle sets have a Jaccard similarity of ``percent`` or more, and group them.
 
@@ -148,7 +213,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     that agree in a band share a bucket.  The bucket rows are range-sorted over all tasks, so a bucket of any size is
     spread out, and within it each document is paired with its nearest in that order and with the centre of its star:
     the number of pairs grows with the documents, not with their square.  The full shingle sets confirm each link, for
-    every document's most promising pair first; then only pairs between different groups are left to look at.
+    every document's most promising pair first; then only pairs between different groups are left to look at.  At last
+    the documents of each bucket that still holds several groups are all compared, block by block, so no link between
+    documents that share a bucket is lost.
 
     A null, empty or blank text has no shingles and links with nothing.  Rows with the same ``doc_id`` count as one
     document, as do all rows without one.
@@ -161,8 +228,9 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     buckets = copies.filter("key = first").select("key", "n_shingles", "signature")
     buckets = buckets.mapInArrow(_buckets, "bucket long, near long, key long, n_shingles long, low long, high long")
     swept = buckets.repartitionByRange("bucket", "near").sortWithinPartitions("bucket", "near")
-    pairs = swept.mapInArrow(_candidates, "a long, b long, apart int").groupBy("a", "b").agg(F.min("apart").alias("apart"))
-    pairs = saved(pairs, "near-dedup")
+    swept = swept.mapInArrow(_candidates, "bucket long, a long, b long, apart int")
+    swept = saved(swept.groupBy("bucket", "a", "b").agg(F.min("apart").alias("apart")), "near-dedup")
+    pairs = swept.filter("bucket is null").drop("bucket")
 
     ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     sets = saved(docs.join(ends, "key", "left_semi").mapInArrow(_shingle_sets, "key long, shingles binary"), "near-dedup")
@@ -177,11 +245,18 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .join(nearest, ["a", "b"], "left_anti")
         .select("a", "b")
     )
-    groups = connected_components(links.union(_links(left, sets, percent)).union(same))
-    component = F.coalesce("component", "key")
+    groups = connected_components(links.union(_links(left, sets, percent)).union(same)).withColumnRenamed("node", "key")
+
+    members = swept.filter("bucket is not null").select("bucket", F.col("a").alias("key"))
+    members = members.join(copies.select("key", "n_shingles").distinct(), "key").join(groups, "key", "left")
+    members = members.withColumn("component", F.coalesce("component", "key"))
+    merged = connected_components(_links_between_groups(members, docs, percent))
+    component = F.coalesce("merged", "component")
     return (
         sketches.select("key", "n_shingles")
-        .join(groups.withColumnRenamed("node", "key"), "key", "left")
+        .join(groups, "key", "left")
+        .withColumn("component", F.coalesce("component", "key"))
+        .join(merged.toDF("component", "merged"), "component", "left")
         .select(id_of("key").alias("doc_id"), "n_shingles", id_of(component).alias("component_id"), (component == F.col("key")).alias("kept"))
     )
 

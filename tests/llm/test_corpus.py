@@ -45,6 +45,25 @@ def test_near_duplicates(spark):
     assert got[8] == (0, 8, True) and got[5][0] == 1 and not got[7][2]
 
 
+def test_drifting_texts_against_all_pairs(spark):
+    pick, text, texts = random.Random(3), prose(7, 150).split(), {}
+    for i in range(300):
+        texts[i * 7 % 300] = " ".join(text)
+        text = [*text]
+        for at in pick.sample(range(150), 4):
+            text[at] = f"new{i}x{at}"
+    sets = [near_dedup.shingles(texts[i].encode()) for i in range(300)]
+    common = np.array([[len(np.intersect1d(x, y)) for y in sets] for x in sets])
+    assert (near_dedup.common_shingles(sets) == common).all()
+    size = np.array([len(x) for x in sets])
+    linked = 100 * common >= 75 * (size[:, None] + size - common)
+    reached = np.arange(300)
+    for _ in range(300):
+        reached = np.where(linked, reached, 300).min(axis=1)
+    got = near_dedup.group_near_duplicates(spark.createDataFrame([*texts.items()], DOCS))
+    assert {r.doc_id: r.component_id for r in got.collect()} == dict(enumerate(reached.tolist()))
+
+
 def test_near_vectors_against_all_pairs(spark):
     random_ = np.random.default_rng(5)
     centres = random_.normal(size=(6, 16))
