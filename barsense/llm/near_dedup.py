@@ -28,7 +28,7 @@ STAR = 64
 #: in 16 on average, with a standard deviation of 3.7.
 SKETCH_RADIUS = 34
 #: Documents, and shingles, of a crowded bucket that one block of it holds on average.
-BLOCK, BLOCK_SHINGLES = 512, 1_000_000
+BLOCK, BLOCK_SHINGLES = 2048, 1_000_000
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -171,7 +171,7 @@ def common_shingles(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _links_between_groups(members: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _links_between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between the groups of ``members`` (``bucket``, ``key``, ``n_shingles``, ``component``).
 
     Compares every two documents of a bucket that are not in one group yet.  A bucket is cut into blocks, and each pair
@@ -181,8 +181,7 @@ def _links_between_groups(members: DataFrame, docs: DataFrame, percent: int) ->
     mixed = members.groupBy("bucket").agg(blocks, F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     partners = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda x: F.struct(F.least(x, "block").alias("low"), F.greatest(x, "block").alias("high")))
     members = members.join(mixed.select("bucket", "blocks"), "bucket").withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    members = saved(members.select("bucket", "key", "component", F.explode(partners).alias("pair")), "near-dedup")
-    sets = docs.join(members.select("key").distinct(), "key", "left_semi").mapInArrow(_shingle_sets, "key long, shingles binary")
+    members = members.select("bucket", "key", "component", F.explode(partners).alias("pair"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         own = group["component"].to_numpy()
@@ -190,10 +189,11 @@ def _links_between_groups(members: DataFrame, docs: DataFrame, percent: int) ->
         if (own != own[0]).any():
             sets = [np.frombuffer(x, np.uint64) for x in group["shingles"]]
             size = np.array([len(x) for x in sets])
-            common = common_shingles(sets).astype(np.int64)
-            linked = 100 * common >= percent * (size[:, None] + size - common)
+            common = common_shingles(sets)
+            parts = [slice(at, at + 512) for at in range(0, len(own), 512)]
+            linked = np.concatenate([(100 + percent) * common[x].astype(float) >= percent * (size[x, None] + size) for x in parts])
             while True:
-                further = np.where(linked, reached, reached[:, None]).min(axis=1)
+                further = np.concatenate([np.where(linked[x], reached, reached[x, None]).min(axis=1) for x in parts])
                 if (further == reached).all():
                     break
                 reached = further
@@ -232,7 +232,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     swept = saved(swept.groupBy("bucket", "a", "b").agg(F.min("apart").alias("apart")), "near-dedup")
     pairs = swept.filter("bucket is null").drop("bucket")
 
-    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+    ends = swept.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
     sets = saved(docs.join(ends, "key", "left_semi").mapInArrow(_shingle_sets, "key long, shingles binary"), "near-dedup")
     nearest = pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
     same = copies.filter("key <> first").select(F.col("first").alias("a"), F.col("key").alias("b"))
@@ -250,7 +250,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     members = swept.filter("bucket is not null").select("bucket", F.col("a").alias("key"))
     members = members.join(copies.select("key", "n_shingles").distinct(), "key").join(groups, "key", "left")
     members = members.withColumn("component", F.coalesce("component", "key"))
-    merged = connected_components(_links_between_groups(members, docs, percent))
+    merged = connected_components(_links_between_groups(members, sets, percent))
     component = F.coalesce("merged", "component")
     return (
         sketches.select("key", "n_shingles")
