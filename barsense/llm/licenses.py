@@ -11,6 +11,7 @@ from barsense.llm.common import saved
 from barsense.sources.tables import read_table
 
 #: Sentences of public licences and notices, in lower case with everything but letters and digits as one space.
+#: A colon or semicolon ends a sentence too, so texts that run on across one stand here as several.
 SENTENCES = {
     "mit-notice": "released under the mit license",
     "mit-licensed": "licensed under the mit license",
@@ -19,11 +20,14 @@ SENTENCES = {
     "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "as-is": "the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement",
     "apache-notice": "licensed under the apache license version 2 0",
-    "apache-header": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+    "apache-header": "licensed under the apache license version 2 0 the license",
+    "apache-use": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-header": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    "gpl-free": "this program is free software",
+    "gpl-header": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "gpl-useful": "this program is distributed in the hope that it will be useful but without any warranty",
+    "gpl-warranty": "without even the implied warranty of merchantability or fitness for a particular purpose",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -36,8 +40,8 @@ SENTENCES = {
 #: match at the same first sentence, the longest counts.
 RULES = [
     ("MIT", ["mit-notice"]), ("MIT", ["mit-licensed"]), ("MIT", ["mit-grant", "mit-condition"]), ("MIT", ["mit-grant", "mit-condition", "as-is"]),
-    ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-header", "apache-copy"]),
-    ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0-or-later", ["gpl-header"]), ("GPL-3.0-or-later", ["gpl-header", "gpl-warranty"]),
+    ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-header"]), ("Apache-2.0", ["apache-header", "apache-use", "apache-copy"]),
+    ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0-or-later", ["gpl-free", "gpl-header"]), ("GPL-3.0-or-later", ["gpl-free", "gpl-header", "gpl-useful", "gpl-warranty"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]), ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("ISC", ["isc-grant"]), ("CC0-1.0", ["cc0-notice"]),
     *((f"CC-{kind.upper()}-4.0", [f"cc-{kind}"]) for kind in ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")),
@@ -62,7 +66,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     Returns a row for each document and licence: ``doc_id``, ``license``, ``first_sentence`` and ``last_sentence``
     (places among the document's sentences) and ``n_sentences``, those that the matching rule asks for.
 
-    Lines and sentence ends both cut a text; a second reading joins wrapped lines.  Normalised sentences are looked up
+    Lines and sentence ends both cut a text; a second reading joins wrapped lines up to the next one without letters and
+    digits, which may hold a comment mark.  Normalised sentences are looked up
     in ``SENTENCES``, and each document's known ones, in order, are held against ``RULES``.  Documents without a
     licence, and null or empty texts, have no row.  Repeated rows give repeated results.
     """
@@ -72,7 +77,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     names = F.create_map(*[F.lit(x) for name, normal in SENTENCES.items() for x in (normal, name)])
     known = lambda found: F.filter(F.transform(found, lambda x: F.struct(x.place.alias("place"), F.try_element_at(names, x.normal).alias("sentence"))), lambda x: x.sentence.isNotNull())
     by_line = known(read(F.col("text"), f"{ends}|\\n"))
-    wrapped = known(read(F.regexp_replace("text", "\\n(?!\\s*\\n)", " "), f"{ends}|\\n\\s*\\n"))
+    wrapped = known(read(F.regexp_replace("text", "\\n(?![^\\p{L}\\p{N}\\n]*\\n)", " "), f"{ends}|\\n"))
     readings = texts.select("doc_id", "row", F.explode(F.array(by_line, wrapped)).alias("known"))
     readings = saved(readings.filter(F.size("known") > 0), "licenses")
 

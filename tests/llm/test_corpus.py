@@ -128,6 +128,59 @@ def test_licences(spark):
     assert found == {(1, "MIT", 1), (2, "MIT", 2), (5, "CC-BY-NC-4.0", 1)}
 
 
+def test_standard_licence_headers(spark):
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    names = """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+    expected = [(apache, "Apache-2.0", 3), (gpl, "GPL-3.0-or-later", 4), (bsd, "BSD-2-Clause", 3), (bsd + names, "BSD-3-Clause", 4), (mit, "MIT", 3)]
+    plain = [(i, f"Copyright 2020 A. Body\n\n{text}\n\nWords.") for i, (text, *_) in enumerate(expected)]
+    comments = [(i + 10, "".join(f"# {line}".rstrip() + "\n" for line in text.split("\n"))) for i, text in plain]
+    found = {(r.doc_id, r.license, r.n_sentences) for r in licenses.find_licenses(spark.createDataFrame(plain + comments, DOCS)).collect()}
+    assert found == {(i + more, *rest) for i, (_, *rest) in enumerate(expected) for more in (0, 10)}
+
+
 def test_url_rules_and_words(spark):
     rows = [(1, "http://A.net/x?y"), (2, "https://m.example.net/en/1#top"), (3, "no url"), (4, None), (5, "http://cheappills.example.org/a"), (6, "http://bado.example.org/a"), (7, "http://a.net")]
     got = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame([(*r, "<p>bado a word</p>") for r in rows], "page_id long, url string, html string"), urls.RULES).collect()}
