@@ -188,6 +188,16 @@ def test_url_rules_and_words(spark):
     assert got[1].host == "a.net" and got[1].path == "/x" and got[7].rule is None
 
 
+def test_rare_url_words_count_like_frequent_ones(spark):
+    rows = [(i, f"http://site{'abcdefgh'[i % 8]}.example.org/news/{i}") for i in range(40)]
+    path = "jackpot/roulette/baccarat/blackjack"
+    rows += [(100 + i, f"http://casino{x}.example.org/{path}") for i, x in enumerate("abcdefgh")]
+    rows += [(200, f"http://garden.example.org/{path}"), (201, "http://garden.example.org/news")]
+    pages = spark.createDataFrame([(*r, "<p>site site site news garden</p>") for r in rows], "page_id long, url string, html string")
+    whole, few = ({r.page_id: (r.verdict, round(r.score, 9)) for r in urls.judge_urls(pages, {}, max_words=n).collect()} for n in (50_000, 2))
+    assert few == whole and whole[200][0] == "block" and whole[201][0] == "allow"
+
+
 def test_toxicity_and_quality_on_held_out_texts(spark):
     rows = [(i, prose(i, 60) + (" vilest grumpf" if i % 4 == 0 else "") + (" | $$ | $$" * 20 if i % 3 == 0 else "")) for i in range(240)] + [(900, None), (901, "")]
     docs = spark.createDataFrame(rows, DOCS)
