@@ -24,9 +24,6 @@ BAND = 4
 NEIGHBOURS = 3
 #: ... and with the centre of a star of so many.
 STAR = 64
-#: Bits in which the one-bit-a-slot sketches of a candidate pair may differ. A pair with a similarity of 0.75 differs
-#: in 16 on average, with a standard deviation of 3.7.
-SKETCH_RADIUS = 34
 #: Documents, and shingles, of a crowded bucket that one block of it holds on average.
 BLOCK, BLOCK_SHINGLES = 2048, 1_000_000
 
@@ -96,9 +93,11 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs from rows sorted by bucket: each with the few before it and with the centre of its star.
 
+    Only pairs whose numbers of shingles rule out a similarity of ``percent`` are left out; ``apart``, the bits in which
+    the one-bit-a-slot sketches differ, tells which pairs are the most promising.
     Buckets where that may leave pairs out, because they have more rows or go on in another batch, are returned too, as
     rows with ``bucket`` and a member in ``a``.
     """
@@ -121,10 +120,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.maximum.accumulate(np.where(np.append(True, bucket[1:] != bucket[:-1]), place, 0))
         pairs = [(place, start + (place - start) // STAR * STAR)] + [(place[i:], place[:-i]) for i in range(1, NEIGHBOURS + 1) if count > i]
         x, y = (np.concatenate(side) for side in zip(*pairs, strict=True))
-        alike = (key[x] != key[y]) & (bucket[x] == bucket[y]) & (4 * np.minimum(size[x], size[y]) >= 3 * np.maximum(size[x], size[y]))
+        alike = (key[x] != key[y]) & (bucket[x] == bucket[y]) & (100 * np.minimum(size[x], size[y]) >= percent * np.maximum(size[x], size[y]))
         x, y = x[alike], y[alike]
         apart = np.bitwise_count((low[x] ^ low[y]).view(np.uint64)).astype(np.int32) + np.bitwise_count((high[x] ^ high[y]).view(np.uint64))
-        x, y, apart = (side[apart <= SKETCH_RADIUS] for side in (x, y, apart))
         found = np.unique(np.stack([np.minimum(key[x], key[y]), np.maximum(key[x], key[y]), apart]), axis=1)
         none = pa.nulls(found.shape[1], pa.int64())
         yield pa.RecordBatch.from_arrays([none, pa.array(found[0]), pa.array(found[1]), pa.array(found[2].astype(np.int32))], ["bucket", "a", "b", "apart"])
@@ -228,7 +226,7 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     buckets = copies.filter("key = first").select("key", "n_shingles", "signature")
     buckets = buckets.mapInArrow(_buckets, "bucket long, near long, key long, n_shingles long, low long, high long")
     swept = buckets.repartitionByRange("bucket", "near").sortWithinPartitions("bucket", "near")
-    swept = swept.mapInArrow(_candidates, "bucket long, a long, b long, apart int")
+    swept = swept.mapInArrow(lambda batches: _candidates(batches, percent), "bucket long, a long, b long, apart int")
     swept = saved(swept.groupBy("bucket", "a", "b").agg(F.min("apart").alias("apart")), "near-dedup")
     pairs = swept.filter("bucket is null").drop("bucket")
 

@@ -45,6 +45,21 @@ def test_near_duplicates(spark):
     assert got[8] == (0, 8, True) and got[5][0] == 1 and not got[7][2]
 
 
+def test_short_near_duplicates(spark):
+    rows = []
+    for i in range(600):
+        text = [f"w{i}x{j}" for j in range(8)]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:7]))]
+    got = near_dedup.group_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
+def test_near_duplicates_of_a_lower_similarity(spark):
+    text = prose(4, 104).split()
+    docs = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(text[:74]))], DOCS)
+    assert {r.component_id for r in near_dedup.group_near_duplicates(docs, percent=65).collect()} == {1}
+
+
 def test_drifting_texts_against_all_pairs(spark):
     pick, text, texts = random.Random(3), prose(7, 150).split(), {}
     for i in range(300):
