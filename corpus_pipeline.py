@@ -20,15 +20,26 @@ from barsense.llm.toxicity import score_toxicity
 from barsense.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` but for those with an id in ``ids``; a null id is equal to a null id."""
-    gone = ids.select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` written with a unique ``row`` each, and their texts with that as ``doc_id``.
+
+    Ids may be null or repeated, so stages that drop documents tell them apart by this key.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "pipeline-rows")
+    return rows, rows.select(F.col("row").alias("doc_id"), "doc.text")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents of ``rows`` but for those whose key is a ``doc_id`` in ``found``."""
+    return rows.join(found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a toxicity score under 0.7."""
-    return _without(docs, score_toxicity(docs, read_table(spark, sf_dir, "labels")).filter("score >= 0.7"))
+    """Documents with a toxicity score under 0.7; where several have one id, its label is the first one's."""
+    rows, texts = _keyed(docs)
+    first = rows.groupBy("doc.doc_id").agg(F.min("row").alias("row"))
+    labels = read_table(spark, sf_dir, "labels").join(first, "doc_id").select(F.col("row").alias("doc_id"), "toxic")
+    return _without(rows, score_toxicity(texts, labels).filter("score >= 0.7"))
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,13 +52,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    return _without(docs, group_near_duplicates(docs).filter("not kept"))
+    """The document with the smallest id of each near-duplicate group; those without an id come last."""
+    rows, texts = _keyed(docs)
+    groups = group_near_duplicates(texts).select(F.col("doc_id").alias("row"), "component_id")
+    members = groups.join(rows.select("row", "doc.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "row")).alias("first"))
+    return rows.join(first.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    return _without(docs, find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark")))
+    rows, texts = _keyed(docs)
+    return _without(rows, find_benchmark_passages(texts, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

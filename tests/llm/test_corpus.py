@@ -235,6 +235,17 @@ def test_empty_tables(spark):
         assert out.count() == 0
 
 
+def test_stages_drop_rows_not_ids(spark, tmp_path):
+    item = prose(8, 30)
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = [(None, item), (None, prose(1, 60)), (5, prose(2, 60)), (5, f"{item} more"), (6, prose(3, 60))]
+    kept = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(docs, DOCS), str(tmp_path))
+    assert {tuple(r) for r in kept.collect()} == {docs[1], docs[2], docs[4]}
+    docs = [(None, prose(1, 60)), (None, prose(2, 60)), (9, prose(1, 60)), (4, prose(3, 60)), (4, prose(3, 60)), (4, prose(4, 60)), (3, prose(4, 60))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(docs, DOCS), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([docs[1], docs[2], docs[3], docs[6]], key=str)
+
+
 def test_stages_keep_the_columns_of_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
