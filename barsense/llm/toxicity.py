@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,45 +18,38 @@ from barsense.sources.tables import read_table
 WORD = re.compile(r"\w+")
 #: Besides whole words, their first letters are terms, so that one stem counts in all its forms.
 STEMS = (4, 5, 6, 7)
-#: Examples in a block of the index.
-BLOCK = 128
 #: Votes of the share of toxic examples overall, which each score starts from; a neighbour has 1 to 400.
 PRIOR = 2.0
 
 
+def _hashes(words: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
+
+
 def _terms(word: str) -> set[str]:
     return {word, *(f"{word[:n]}*" for n in STEMS if len(word) >= n)}
 
 
-class BlockMaxIndex:
-    """Exact nearest neighbours by cosine over sparse unit vectors.
+class InvertedIndex:
+    """Exact nearest neighbours by cosine over sparse unit vectors: each term has a list of its weights in all examples."""
 
-    Each term has a list of its weights in all examples and the largest weight of each block of them.  A query's
-    upper bound for a block follows from those; blocks are read from the highest bound on, until none can hold a
-    nearer example than those found.
-    """
-
-    def __init__(self, vectors: np.ndarray, labels: np.ndarray, ids: np.ndarray):
-        heaviest = np.argsort(-vectors, axis=1, kind="stable")[:, :3] if vectors.shape[1] else np.zeros((len(vectors), 1), int)
-        order = np.lexsort([ids, *heaviest.T[::-1]])
-        self.lists, self.labels, self.ids = np.ascontiguousarray(vectors[order].T), labels[order], ids[order]
-        self.starts = np.arange(0, len(order), BLOCK)
-        self.tops = np.maximum.reduceat(self.lists, self.starts, axis=1) if len(order) else np.zeros((vectors.shape[1], 0))
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, labels: np.ndarray, ids: np.ndarray):
+        terms = np.concatenate([x for x, _ in vectors]) if vectors else np.empty(0, np.int32)
+        order = np.argsort(terms, kind="stable")
+        self.places = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(x) for x, _ in vectors])[order]
+        self.weights = (np.concatenate([x for _, x in vectors]) if vectors else np.empty(0))[order]
+        self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
+        self.labels, self.ids = labels, ids
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples, the nearest first."""
-        bounds = weights @ self.tops[terms]
-        places, cosines = np.empty(0, int), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(cosines) == k and bounds[block] <= cosines[-1]:
-                break
-            start = self.starts[block]
-            found = weights @ self.lists[terms, start : start + BLOCK]
-            places = np.concatenate([places, np.arange(start, start + len(found))])
-            cosines = np.concatenate([cosines, found])
-            best = np.argsort(-cosines, kind="stable")[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+        cosines = np.zeros(len(self.ids))
+        for start, end, weight in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist(), weights.tolist(), strict=True):
+            cosines[self.places[start:end]] += weight * self.weights[start:end]
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else -1.0
+        places = np.flatnonzero(cosines >= least)
+        places = places[np.argsort(-cosines[places], kind="stable")[:k]]
+        return places, cosines[places]
 
 
 def _pick_terms(examples: DataFrame, most: int) -> list[str]:
@@ -104,10 +98,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 11, max
     ``labels`` (``doc_id``, ``toxic``) says which of the documents are examples.  Returns a row for each row of
     ``docs``: ``doc_id``, ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples.
 
-    At most ``max_examples`` labelled documents, by a hash of their ids, serve as examples; terms that set the toxic ones
-    apart are found among them.  All other words of a text count as one background term, so a few such terms weigh less
-    in a long text.  Inverse document frequencies cover all documents.  The vote starts from the examples' overall share
-    of toxic ones, so it stays near that where neighbours are far away.
+    At most ``max_examples`` labelled documents, by a hash of their ids, serve as examples.  Texts are compared by the
+    cosine of TF-IDF vectors over all their words; terms that set the toxic examples apart count once more, with a
+    weight that all words of a text together match.  Inverse document frequencies cover all documents; a word that no
+    example holds counts as the rarest.  The vote starts from the examples' overall share of toxic ones, so it stays
+    near that where neighbours are far away.
 
     A null, empty or blank text has that share as its score and no evidence, and so has every text if no label is left.
     Null labels are ignored; of repeated labels the highest counts.
@@ -116,70 +111,92 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 11, max
     chosen = saved(chosen.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples), "toxicity")
     text = F.coalesce("text", F.lit("")).alias("text")
     examples = saved(docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]), "toxicity")
-    terms = _pick_terms(examples, max_terms)
-    place = {term: i for i, term in enumerate(terms)}
-    background = len(terms)
+    place = {term: i for i, term in enumerate(_pick_terms(examples, max_terms))}
+    n_picked = len(place)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own: dict[str, list[int]] = {}
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, times = [], []
-            for text in batch.column("text").to_pylist():
-                seen: Counter = Counter()
-                every = WORD.findall(text.lower())
-                for word, n in Counter(every).items():
-                    if word not in own:
-                        if len(own) > 500_000:
-                            own.clear()
-                        own[word] = [place[x] for x in _terms(word) if x in place]
-                    for term in own[word] or (background,):
-                        seen[term] += n
-                found.append([*seen])
-                times.append([*seen.values()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int32())), pa.array(times, pa.list_(pa.int32()))], ["doc_id", "terms", "times"])
-
-    counted = saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(count, "doc_id long, terms array<int>, times array<int>"), "toxicity")
-    total = counted.count()
-    frequency = np.zeros(background + 1)
-    for row in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[row.term] = row["count"]
-    rarity = np.log((1 + total) / (1 + frequency)) + 1
-
-    def unit(terms: list[int], times: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(terms)
-        at = np.array(terms, int)[order]
-        weights = (1 + np.log(np.array(times, float)[order])) * rarity[at]
-        return at, weights / np.linalg.norm(weights)
-
-    known = counted.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).filter(F.size("terms") > 0).toPandas()
-    vectors = np.zeros((len(known), background + 1))
-    for i, (at, times) in enumerate(zip(known["terms"], known["times"], strict=True)):
-        at, weights = unit(at, times)
-        vectors[i, at] = weights
+            found = _hashes({x for text in batch.column(0).to_pylist() for x in WORD.findall(text.lower())})
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["word"])
+
+    words = examples.select("text").mapInArrow(distinct_words, "word long").distinct().toPandas()["word"].to_numpy(np.int64).view(np.uint64)
+    n_terms = n_picked + len(words)
+    # the last place stands for all words that no example holds
+    vocabulary = docs.sparkSession.sparkContext.broadcast(np.append(np.sort(words), np.uint64(2**64 - 1)))
+    cues: dict[str, list[int]] = {}
+
+    def count(text: str) -> tuple[dict[int, int], np.ndarray, list[int]]:
+        """How often a text has each picked term; the terms of its distinct words, and how often it has each."""
+        found = Counter(WORD.findall(text.lower()))
+        hashes = _hashes(found)
+        at = np.searchsorted(vocabulary.value, hashes)
+        at[vocabulary.value[at] != hashes] = len(vocabulary.value) - 1
+        picked: dict[int, int] = {}
+        for word, n in found.items():
+            if word not in cues:
+                if len(cues) > 500_000:
+                    cues.clear()
+                cues[word] = [place[x] for x in _terms(word) if x in place]
+            for term in cues[word]:
+                picked[term] = picked.get(term, 0) + n
+        return picked, n_picked + at, [*found.values()]
+
+    def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(n_terms + 1, np.int64)
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                picked, own, _ = count(text)
+                times[np.array([*picked], int)] += 1
+                times[own[own < n_terms]] += 1
+                times[n_terms] += 1
+        found = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(times[found], pa.int64())], ["term", "n"])
+
+    frequency = np.zeros(n_terms + 1)
+    found = docs.select(text).mapInArrow(document_frequencies, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    frequency[found["term"].to_numpy(int)] = found["n"]
+    rarity = docs.sparkSession.sparkContext.broadcast(np.log((1 + frequency[-1]) / (1 + np.append(frequency[:-1], 0))) + 1)
+
+    def unit(text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text and their weights in its unit vector; none for a text without words."""
+        picked, own, each = count(text)
+        if not each:
+            return np.empty(0, np.int32), np.empty(0)
+        at = np.array([*picked, *own], np.int32)
+        times = np.array([*picked.values(), *each], float)
+        weights = (1 + np.log(times)) * rarity.value[at]
+        words = weights[len(picked) :]
+        words *= (1 + np.log(times[len(picked) :].sum())) / np.linalg.norm(words)
+        known = at < n_terms
+        return at[known], (weights / np.linalg.norm(weights))[known]
+
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [unit(text) for text in batch.column("text").to_pylist()]
+            terms, weights = pa.array([x for x, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), terms, weights], ["doc_id", "toxic", "terms", "weights"])
+
+    known = examples.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text").mapInArrow(vectors, "doc_id long, toxic int, terms array<int>, weights array<double>")
+    known = known.filter(F.size("terms") > 0).toPandas().sort_values("doc_id")
     toxic = known["toxic"].to_numpy(float)
     share = float(toxic.mean()) if len(toxic) else 0.0
-    index = docs.sparkSession.sparkContext.broadcast(BlockMaxIndex(vectors, toxic, known["doc_id"].to_numpy()))
+    index = InvertedIndex([*zip(known["terms"], known["weights"], strict=True)], n_terms, toxic, known["doc_id"].to_numpy())
+    index = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        only_background = None
         for batch in batches:
             scores, evidence = [], []
-            for at, times in zip(batch.column("terms").to_pylist(), batch.column("times").to_pylist(), strict=True):
-                if not at or not len(index.value.ids):
-                    found = (share, [])
-                elif at != [background] or only_background is None:
-                    places, cosines = index.value.nearest(*unit(at, times), neighbours)
+            for text in batch.column("text").to_pylist():
+                found = (share, [])
+                if len(index.value.ids) and WORD.search(text):
+                    places, cosines = index.value.nearest(*unit(text), neighbours)
                     votes = (1.05 - np.minimum(cosines, 1)) ** -2.0
                     found = (float((votes @ index.value.labels[places] + PRIOR * share) / (votes.sum() + PRIOR)), index.value.ids[places[:5]].tolist())
-                    if at == [background]:
-                        only_background = found
-                else:
-                    found = only_background
                 scores.append(found[0])
                 evidence.append(found[1])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
-    return counted.mapInArrow(vote, "doc_id long, score double, evidence array<long>")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(vote, "doc_id long, score double, evidence array<long>")
 
 
 def held_out_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

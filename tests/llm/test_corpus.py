@@ -223,6 +223,15 @@ def test_toxicity_and_quality_on_held_out_texts(spark):
     assert 0 <= toxic[900] == toxic[901] <= 1 and 0 <= good[900] <= 1
 
 
+def test_copy_of_a_toxic_example_without_common_toxic_words(spark):
+    rows = [(i, prose(i, 60) + (" vilest" if i % 4 == 0 else "")) for i in range(80)]
+    rows += [(100, "gnarp flidget oomblesnack wretchling"), (101, "gnarp flidget oomblesnack wretchling"), (102, prose(500, 60)), (103, prose(501, 60))]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(80)] + [(100, 1)], "doc_id long, toxic int")
+    got = {r.doc_id: r for r in toxicity.score_toxicity(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert got[101].score >= 0.7 and got[101].evidence[0] == 100
+    assert got[102].score < 0.7 and got[102].evidence != got[103].evidence
+
+
 def test_empty_tables(spark):
     docs, labels = spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long, toxic int, quality int")
     for out in (
