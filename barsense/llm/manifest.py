@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barsense.llm.common import saved
 from barsense.operators.ranges import running, same
@@ -51,14 +52,14 @@ def _ranked(leaves: DataFrame) -> DataFrame:
     return ranked.join(totals, "branch")
 
 
-def _reduce(nodes: pd.DataFrame, block: int) -> pd.DataFrame:
+def _reduce(nodes: pa.Table, block: int) -> pa.Table:
     """A block of neighbouring nodes, each with the steps up to the single node that the block becomes."""
-    at = (nodes["place"] % block).to_numpy()
+    at = [x % block for x in nodes["place"].to_pylist()]
     digests = [""] * len(at)
-    for i, digest in zip(at, nodes["digest"], strict=True):
+    for i, digest in zip(at, nodes["digest"].to_pylist(), strict=True):
         digests[i] = digest
     steps: list[list[str]] = [[] for _ in digests]
-    left = int(nodes["total"].iloc[0])
+    left = nodes["total"][0].as_py()
     width = 1
     while left > 1 and width < block:
         parents = []
@@ -70,29 +71,30 @@ def _reduce(nodes: pd.DataFrame, block: int) -> pd.DataFrame:
                     steps[leaf].append(step)
             parents.append(hashlib.sha256("".join(run).encode()).hexdigest())
         digests, left, width = parents, -(-left // RUN), width * RUN
-    return pd.DataFrame({"branch": nodes["branch"], "place": nodes["place"], "steps": [steps[i] for i in at], "top": digests[0]})
+    steps_up = pa.array([steps[i] for i in at], pa.list_(pa.string()))
+    return nodes.append_column("steps", steps_up).append_column("top", pa.array(digests * len(at), pa.string()))
 
 
 def _trees(nodes: DataFrame, levels: int) -> DataFrame:
-    """``branch``, ``place``, ``steps`` and ``top`` of every node (``branch``, ``place``, ``total``, ``digest``).
+    """``nodes`` (``branch``, ``place``, ``total``, ``digest`` and others) with the ``steps`` up to their branch's ``top``.
 
-    Each branch becomes one tree, with ``top`` its root.  Blocks of nodes are reduced side by side by ``levels``, then
-    the nodes that they became, until every branch has one node left.
+    Each branch becomes one tree.  Blocks of nodes are reduced side by side by ``levels``, then the nodes that they
+    became, until every branch has one node left.
     """
     size = RUN**levels
-    lone = nodes.filter("total = 1").select("branch", "place", F.array().cast("array<string>").alias("steps"), F.col("digest").alias("top"))
-    many = nodes.filter("total > 1").select("branch", "place", "total", "digest", F.floor(F.col("place") / size).alias("block"))
-    schema = "branch string, place long, steps array<string>, top string"
-    blocks = saved(many.groupBy("branch", "block").applyInPandas(lambda nodes: _reduce(nodes, size), schema).union(lone), "manifest-blocks")
-    if blocks.filter(F.col("place") >= size).isEmpty():
-        return blocks
-    blocks = blocks.withColumn("block", F.floor(F.col("place") / size))
+    nodes = nodes.withColumn("block", F.floor(F.col("place") / size))
+    schema = T.StructType([*nodes.schema, T.StructField("steps", T.ArrayType(T.StringType())), T.StructField("top", T.StringType())])
+    lone = nodes.filter("total = 1").withColumns({"steps": F.array().cast("array<string>"), "top": F.col("digest")})
+    many = nodes.filter("total > 1").groupBy("branch", "block").applyInArrow(lambda block: _reduce(block, size), schema)
+    blocks = saved(many.union(lone), "manifest-blocks")
+    if blocks.filter(F.col("block") > 0).isEmpty():
+        return blocks.drop("block", "total")
     above = blocks.groupBy("branch", "block").agg(F.first("top").alias("digest"))
     totals = above.groupBy("branch").agg(F.count(F.lit(1)).alias("total"))
     above = _trees(above.join(totals, "branch").withColumnRenamed("block", "place"), levels)
     above = above.select("branch", F.col("place").alias("block"), F.col("steps").alias("further"), F.col("top").alias("root"))
-    joined = blocks.join(above, ["branch", "block"])
-    return joined.select("branch", "place", F.concat("steps", "further").alias("steps"), F.col("root").alias("top"))
+    joined = blocks.drop("total", "top").join(above, ["branch", "block"])
+    return joined.withColumns({"steps": F.concat("steps", "further"), "top": F.col("root")}).drop("block", "further", "root")
 
 
 def build_manifest(docs: DataFrame, keep: dict[str, Column] | None = None, levels: int = 7) -> DataFrame:
@@ -112,17 +114,18 @@ def build_manifest(docs: DataFrame, keep: dict[str, Column] | None = None, level
     branch = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
     doc = F.struct("doc_id", "source", *[c.alias(x) for x, c in keep.items()]).alias("doc")
     leaves = docs.select(branch.alias("branch"), F.col("doc_id").try_cast("long").alias("id"), leaf_digest().alias("leaf"), doc)
-    leaves = saved(_ranked(saved(leaves, "manifest-leaves")), "manifest-ranks")
-    trees = _trees(leaves.select("branch", "place", "total", F.col("leaf").alias("digest")), levels)
-
-    subroots = trees.filter("place = 0").select("branch", F.col("top").alias("subroot"))
-    order = running(subroots.withColumn("all", F.lit(0)), ["all"], ["branch"], {"place": ("sum", F.lit(1).cast("long"))})
-    sources = saved(order.select("branch", "subroot", (F.col("place") - 1).alias("place")), "manifest-sources")
-    top = _trees(sources.select(F.lit("").alias("branch"), "place", F.lit(sources.count()).cast("long").alias("total"), F.col("subroot").alias("digest")), levels)
-    top = sources.join(top.select("place", F.col("steps").alias("further"), F.col("top").alias("root")), "place").drop("place")
-
-    proofs = leaves.join(trees.select("branch", "place", "steps"), ["branch", "place"]).join(top, "branch")
-    return proofs.select("doc.doc_id", "doc.source", "leaf", "subroot", "root", F.concat("steps", "further").alias("proof"), *[f"doc.{x}" for x in keep])
+    ranked = _ranked(saved(leaves, "manifest-leaves")).select("branch", "place", "total", F.col("leaf").alias("digest"), "doc")
+    leaves = _trees(ranked, levels)
+
+    subroots = leaves.filter("place = 0").select("branch", F.col("top").alias("digest"), F.lit(0).alias("all"))
+    order = saved(running(subroots, ["all"], ["branch"], {"place": ("sum", F.lit(1).cast("long"))}), "manifest-sources")
+    sources = order.select(F.lit("").alias("branch"), F.col("place") - 1, F.lit(order.count()).cast("long").alias("total"), "digest", F.col("branch").alias("source"))
+    top = _trees(sources.toDF("branch", "place", "total", "digest", "source"), levels)
+    top = top.select(F.col("source").alias("branch"), F.col("steps").alias("further"), F.col("top").alias("root"))
+
+    proof = F.concat("steps", "further").alias("proof")
+    found = leaves.join(top, "branch")
+    return found.select("doc.doc_id", "doc.source", F.col("digest").alias("leaf"), F.col("top").alias("subroot"), "root", proof, *[f"doc.{x}" for x in keep])
 
 
 def folded_root(leaf: Column | str, proof: Column | str = "proof") -> Column:
