@@ -28,9 +28,10 @@ def clean_bars(raw: DataFrame) -> DataFrame:
 
     The pick is a ``max`` over a struct inside one ``groupBy``: partial
     aggregation collapses repeats before the shuffle, so a hot symbol costs no
-    more than its distinct bars.
+    more than its distinct bars.  ``dividends`` and ``stock_splits`` are null where the files have no such column.
     """
-    typed = raw.select(
+    absent = [c for c in ("dividends", "stock_splits") if c not in raw.columns]
+    typed = raw.withColumns({c: F.lit(None) for c in absent}).select(
         normalise_symbol(F.col("symbol")).alias("symbol"),
         parse_wall_clock(F.col("datetime")).alias("ts"),
         *[F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in PRICE_COLUMNS],

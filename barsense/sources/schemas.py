@@ -119,5 +119,6 @@ TABLE_SCHEMAS = {
 
 REQUIRED_COLUMNS = {
     "bars": REQUIRED_BARS,
+    "intraday_bars": (*REQUIRED_BARS, "volume"),
     "posts": REQUIRED_POSTS,
 }
