@@ -13,6 +13,7 @@ unless at least ``m`` of the inputs are non-null; "full" means ``m = n``.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -107,3 +108,26 @@ def backward_fill(df: DataFrame, cols: list[str], default=None, key: str = KEY,
             filled = F.coalesce(filled, F.lit(default))
         out[c] = filled.cast(df.schema[c].dataType)
     return df.withColumns(out)
+
+
+class ColumnTypesDifferError(ValueError):
+    """Tables to be combined give one column different types."""
+
+
+def union_panels(tables: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all ``tables`` (by name), columns matched by name; a column that a table lacks is null in its rows.
+
+    Columns come in the order in which they first appear.  A column whose
+    type differs between tables raises :class:`ColumnTypesDifferError`, which
+    lists every such column with each table's type.
+    """
+    types: dict[str, dict[str, list[str]]] = {}
+    for name, table in tables.items():
+        for column, kind in table.dtypes:
+            types.setdefault(column, {}).setdefault(kind, []).append(name)
+    clashes = [
+        f"{column}: " + ", ".join(f"{kind} in {' and '.join(names)}" for kind, names in kinds.items()) for column, kinds in types.items() if len(kinds) > 1
+    ]
+    if clashes:
+        raise ColumnTypesDifferError("; ".join(clashes))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables.values())

@@ -59,11 +59,14 @@ def score_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return write_table(scored_posts(spark, data_dir), new_output_dir(spark, "scored_posts", out_dir))
 
 
-def _daily_social(spark, data_dir) -> DataFrame:
-    p = inputs.posts(spark, data_dir).withColumn("has_text", F.col("text").isNotNull())
+def score_by_day(posts: DataFrame, lex: DataFrame) -> DataFrame:
+    """Clean posts scored and rolled up per symbol and day."""
     carry = ["symbol", "ts", "has_text", "likes", "retweets", "replies", "quotes"]
-    scored = sent.score_texts(p, "text", lexicon(spark, data_dir), carry=carry)
-    return sent.daily_social(scored)
+    return sent.daily_social(sent.score_texts(posts.withColumn("has_text", F.col("text").isNotNull()), "text", lex, carry=carry))
+
+
+def _daily_social(spark, data_dir) -> DataFrame:
+    return score_by_day(inputs.posts(spark, data_dir), lexicon(spark, data_dir))
 
 
 def daily_social_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +87,17 @@ def clean_panel(bars: DataFrame, daily: DataFrame) -> DataFrame:
     daily_p = daily.repartition("symbol")
     with_posts = bars.join(daily_p.select("symbol").distinct(), "symbol", "left_semi")
     b = with_posts.repartition("symbol").withColumn("day", F.to_date("ts"))
-    joined = b.join(daily_p, ["symbol", "day"], "left").drop("day")
-    filled = forward_fill(joined, sent.SOCIAL_COLUMNS)
+    return fill_activity(b.join(daily_p, ["symbol", "day"], "left").drop("day"))
+
+
+def fill_activity(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Panel rows with each social value carried forward within its symbol, and the activity averages of those values.
+
+    ``keep`` names further columns to return.
+    """
+    filled = forward_fill(rows, sent.SOCIAL_COLUMNS)
     avgs = {f"{c}_{w}_avg": rolling_mean(c, n) for c in ACTIVITY for w, n in (("7d", 7), ("30d", 30))}
-    return filled.withColumns(avgs).select(*PANEL_COLUMNS)
+    return filled.withColumns(avgs).select(*PANEL_COLUMNS, *(keep or []))
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from barsense.functions.numeric import safe_div
 from barsense.operators import features as feat
 from barsense.operators import splits as spl
+from barsense.operators.forecast import newest_rows
+from barsense.operators.panel import forward_fill, union_panels
 from barsense.operators.selection import correlation_ranking, mutual_information
+from barsense.operators.sentiment import SOCIAL_COLUMNS
+from barsense.plans import inputs, social
 from barsense.plans.features import CORRELATION_CANDIDATES
+from barsense.sources.growing import add_write, read_writes, writes
 from barsense.sources.store import new_output_dir, write_table
 from barsense.sources.tables import read_table, require_columns
 
 KEY = ["symbol", "ts"]
+#: Rows in the longest activity average.
+LONGEST_AVERAGE = 30
 
 
 def distinct_panel(panel: DataFrame) -> DataFrame:
@@ -50,6 +57,51 @@ def production_features_from_panel(spark: SparkSession, data_dir: str, out_dir:
     return training.select(*KEY, *feat.PRODUCTION_FEATURES, "direction", "forward_return", "row_idx", "split")
 
 
+def new_panel_rows(stored: DataFrame, bars: DataFrame, posts: DataFrame, lex: DataFrame) -> DataFrame:
+    """The rows that ``bars`` and ``posts`` add to a stored panel, made as in :func:`social.clean_panel`.
+
+    A stored symbol gets its bars after its newest stored row, any other
+    symbol with posts gets all of its bars.  Only posts of those days are
+    scored.  What is carried forward or averaged over earlier rows takes
+    these from the panel: the newest rows of each symbol go through the same
+    windows and are left out again.
+    """
+    newest = stored.groupBy("symbol").agg(F.max("ts").alias("newest"))
+    known = posts.select("symbol").distinct().withColumn("has_posts", F.lit(True))
+    fresh = bars.join(newest, "symbol", "left").join(known, "symbol", "left")
+    fresh = fresh.filter("ts > newest OR (newest IS NULL AND has_posts)").drop("newest", "has_posts").withColumn("day", F.to_date("ts"))
+    wanted = posts.withColumn("day", F.to_date("ts")).join(fresh.select("symbol", "day").distinct(), ["symbol", "day"], "left_semi").drop("day")
+    fresh = fresh.join(social.score_by_day(wanted, lex), ["symbol", "day"], "left").drop("day")
+    updated = newest.join(fresh.select("symbol").distinct(), "symbol", "left_semi").select("symbol")
+    recent = newest_rows(forward_fill(stored.join(updated, "symbol", "left_semi"), SOCIAL_COLUMNS), LONGEST_AVERAGE - 1).drop("rn")
+    rows = union_panels({"the stored panel": recent.withColumn("is_new", F.lit(False)), "the new rows": fresh.withColumn("is_new", F.lit(True))})
+    return social.fill_activity(rows, keep=["is_new"]).filter("is_new").drop("is_new")
+
+
+def extend_panel(spark: SparkSession, table: str, bars: DataFrame, posts: DataFrame, lex: DataFrame) -> DataFrame:
+    """Append what is new to the panel in the growing table ``table``; returns all its rows, with ``is_new`` for those.
+
+    Stored rows are never written again.  A run that stops before its rows
+    are complete leaves the panel as it was; the next run adds them.
+    """
+    before = writes(spark, table)
+    add_write(new_panel_rows(read_writes(spark, table).drop("write"), bars, posts, lex), table, before[-1] + 1)
+    return read_writes(spark, table).withColumn("is_new", F.col("write") > before[-1]).drop("write")
+
+
+def update_clean_panel(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
+    """The stored clean panel brought up to date with the bars and posts that arrived since.
+
+    ``panel_dir`` is the growing table that holds the panel from run to run;
+    if it is empty, it starts with the rows of ``clean_panel``.
+    """
+    table = panel_dir or new_output_dir(spark, "panel")
+    if not writes(spark, table):
+        add_write(distinct_panel(read_table(spark, data_dir, "clean_panel")), table, 0)
+    updated = extend_panel(spark, table, inputs.bars(spark, data_dir), inputs.posts(spark, data_dir), social.lexicon(spark, data_dir))
+    return updated.select(*social.PANEL_COLUMNS, "is_new")
+
+
 def lead_lag(panel: DataFrame, most: int = 5) -> DataFrame:
     """Correlation of each symbol's daily mood with its price move up to ``most`` rows before and after.
 
