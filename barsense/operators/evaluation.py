@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from barsense.functions.numeric import safe_div
 from barsense.operators.panel import lag, lead, rolling_mean
+from barsense.operators.ranks import percentiles, running_counts
 
 MODELS = ["last_close", "mean_5", "drift"]
 
@@ -128,14 +129,11 @@ def roc_auc(df: DataFrame, keys: list[str], label: str = "label", score: str = "
     """Exact ROC AUC per ``keys``: P(positive scores above negative), ties counting one half.
 
     Counts per distinct score, then a running sum of negatives below each
-    score within the key (a window over distinct scores, not rows).
+    score within the key, over ranges of scores.
     """
-    per = df.groupBy(*keys, score).agg(
-        F.count(F.when(F.col(label) == 1, True)).alias("_pos"),
-        F.count(F.when(F.col(label) == 0, True)).alias("_neg"),
-    )
-    w = Window.partitionBy(*keys).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    per = per.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    is_label = lambda x: F.when(F.col(label) == x, 1).otherwise(0).cast("long")
+    per = running_counts(df, keys, score, {"_pos": is_label(1), "_neg": is_label(0)})
+    per = per.withColumn("_below", F.col("upto__neg") - F.col("_neg"))
     agg = per.groupBy(*keys).agg(
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("negatives"),
@@ -298,7 +296,7 @@ def recent_metrics(preds: DataFrame, days: int = 10, min_rows: int = 3) -> DataF
 
 def volatility_strata(preds_with_vol: DataFrame, min_rows: int = 21) -> DataFrame:
     """Per model: RMSE and R² where ``vol`` is above its 75th or below its 25th percentile."""
-    q = preds_with_vol.groupBy("model").agg(F.percentile("vol", F.array(F.lit(0.25), F.lit(0.75))).alias("_q"))
+    q = percentiles(preds_with_vol, ["model"], "vol", [0.25, 0.75]).select("model", F.col("percentiles").alias("_q"))
     d = preds_with_vol.join(F.broadcast(q), "model")
     stratum = F.when(F.col("vol") > F.col("_q")[1], F.lit("high")).when(F.col("vol") < F.col("_q")[0], F.lit("low"))
     d = d.withColumn("stratum", stratum).where(F.col("stratum").isNotNull())
@@ -318,9 +316,11 @@ def error_distribution(preds: DataFrame, approximate: bool = False, accuracy: in
     """
     e = F.abs(F.col("predicted") - F.col("actual"))
     d = preds.withColumn("_e", e)
-    probs = F.array(*[F.lit(x) for x in PERCENTILES])
-    q = F.percentile_approx("_e", probs, accuracy) if approximate else F.percentile("_e", probs)
-    qs = d.groupBy("model").agg(q.alias("_q"), F.count(F.lit(1)).alias("rows"))
+    qs = d.groupBy("model").agg(
+        *([F.percentile_approx("_e", PERCENTILES, accuracy).alias("_q")] if approximate else []), F.count(F.lit(1)).alias("rows")
+    )
+    if not approximate:
+        qs = qs.join(percentiles(d, ["model"], "_e", PERCENTILES).select("model", F.col("percentiles").alias("_q")), "model", "left")
     j = d.join(F.broadcast(qs), "model")
     below = j.where(F.col("_e") < F.col("_q")[1])
     p, a = F.col("predicted"), F.col("actual")

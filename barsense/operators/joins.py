@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsense.operators.ranges import running
+
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "left", max_rows: int = 1_000_000) -> DataFrame:
     """Join ``big`` with a side expected to be small, broadcasting it only when its size is checked.
@@ -23,28 +25,20 @@ def asof_latest(left: DataFrame, right: DataFrame, key: str, left_time: str, rig
     """For each ``left`` row, the struct column ``value`` of the newest ``right`` row of the same key at or before
     (``strict``: strictly before) its time.
 
-    Both sides are unioned and ordered by time within the key; a running
-    ``last(..., ignorenulls)`` carries the newest right-hand value forward,
-    so the whole as-of lookup is one shuffle by key and one sort, with no
-    pairwise comparison.  At equal times right rows sort before left rows
-    (or after, when ``strict``); ties between right rows resolve to the
-    greatest ``tie`` value.
+    Both sides are sorted together by key and time, and the newest right-hand
+    value is carried forward, with no pairwise comparison.  The rows are cut
+    into ranges that hand this value on, so a key may hold any share of them.
+    At equal times right rows come before left rows (or after, when
+    ``strict``); of tied right rows the one with the greatest ``tie`` counts.
     """
-    side_right = 2 if strict else 0
-    lcols = left.columns
-    l_part = left.select(
-        F.col(key).alias("_k"), F.col(left_time).alias("_t"), F.lit(1).alias("_side"),
-        F.lit(None).cast("long").alias("_tie"), F.struct(*lcols).alias("_l"),
-        F.lit(None).cast(right.schema[value].dataType).alias("_r"),
+    before = left.select(
+        F.col(key).alias("_k"), F.col(left_time).alias("_t"), F.lit(1).alias("_side"), F.lit(None).cast("long").alias("_tie"),
+        F.struct(*left.columns).alias("_l"),
     )
-    r_part = right.select(
-        F.col(key).alias("_k"), F.col(right_time).alias("_t"), F.lit(side_right).alias("_side"),
-        (F.col(tie).cast("long") if tie else F.lit(None).cast("long")).alias("_tie"),
-        F.lit(None).cast(left.select(F.struct(*lcols).alias("s")).schema["s"].dataType).alias("_l"),
-        F.col(value).alias("_r"),
+    after = right.select(
+        F.col(key).alias("_k"), F.col(right_time).alias("_t"), F.lit(2 if strict else 0).alias("_side"),
+        (F.col(tie).cast("long") if tie else F.lit(None).cast("long")).alias("_tie"), F.col(value).alias("_r"),
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("_k").orderBy("_t", "_side", "_tie").rowsBetween(Window.unboundedPreceding, 0)
-    u = l_part.unionByName(r_part).withColumn(out, F.last("_r", ignorenulls=True).over(w))
-    return u.where(F.col("_side") == 1).select("_l.*", out)
+    both = before.unionByName(after, allowMissingColumns=True)
+    carried = running(both, ["_k"], ["_t", "_side", "_tie"], {out: ("last", F.col("_r"))})
+    return carried.where(F.col("_side") == 1).select("_l.*", out)

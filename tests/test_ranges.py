@@ -1,13 +1,16 @@
-"""Running values over groups that are cut into several ranges."""
+"""Running values, exact ranks and as-of lookups over groups that are cut into several ranges."""
 
 from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from barsense.operators.joins import asof_latest
 from barsense.operators.ranges import running
+from barsense.operators.ranks import percentiles
 
 
 @pytest.fixture
@@ -39,3 +42,30 @@ def test_running_values_cross_range_borders(spark, many_ranges):
 def test_an_empty_table_stays_empty(spark):
     df = spark.createDataFrame([], "g string, t int")
     assert running(df, ["g"], ["t"], {"row": ("sum", F.lit(1))}).collect() == []
+
+
+def test_percentiles_equal_sorted_values(spark, many_ranges):
+    draw = random.Random(4)
+    rows = [(g, draw.choice([None, 0.0, 1.5, draw.gauss(0, 1)])) for g, n in [("a", 700), (None, 101), ("one", 1)] for _ in range(n)]
+    shares = [0.0, 0.25, 0.5, 0.9, 1.0]
+    got = {r.g: (r.rows, r.percentiles) for r in percentiles(spark.createDataFrame(rows, "g string, x double"), ["g"], "x", shares).collect()}
+    for g in {r[0] for r in rows}:
+        values = [x for h, x in rows if h == g and x is not None]
+        if values:
+            assert got[g][0] == len(values) and got[g][1] == pytest.approx(list(np.quantile(values, shares)), abs=1e-12)
+        else:
+            assert g not in got
+
+
+def test_latest_value_as_of_a_time(spark, many_ranges):
+    # one key holds nearly all rows, and its last value before row 150 comes from far back
+    left = [("hot", t, f"row {t}") for t in range(0, 300, 3)] + [("cold", 5, "row"), (None, 5, "nobody")]
+    right = [("hot", t, i) for t in (10, 20, 20, 200) for i in (t, t + 1)] + [("cold", 5, 7), ("other", 0, 0)]
+    left = spark.createDataFrame(left, "k string, t int, name string")
+    right = spark.createDataFrame(right, "k string, t int, id int").withColumn("v", F.struct("id"))
+    for strict in (False, True):
+        got = {(r.k, r.t): r["_asof"] and r["_asof"].id for r in asof_latest(left, right, "k", "t", "t", "v", strict=strict, tie="id").collect()}
+        assert len(got) == 102 and got[None, 5] is None and got["cold", 5] == (None if strict else 7)
+        for t in range(0, 300, 3):
+            known = [(at, at + 1) for at in (10, 20, 200) if (at < t if strict else at <= t)]
+            assert got["hot", t] == (max(known)[1] if known else None)
