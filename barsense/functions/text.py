@@ -44,7 +44,7 @@ def clean_text(text: Column | str) -> Column:
 def tokens(clean: Column | str) -> Column:
     """Lower-cased tokens of cleaned text: split on spaces, ``.!?`` stripped from both ends, empties dropped."""
     parts = F.split(F.lower(col_of(clean)), " ")
-    stripped = F.transform(parts, lambda t: F.regexp_replace(t, r"^[.!?]+|[.!?]+$", ""))
+    stripped = F.transform(parts, lambda t: F.btrim(t, F.lit(".!?")))
     return F.filter(stripped, lambda t: t != F.lit(""))
 
 

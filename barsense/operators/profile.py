@@ -41,20 +41,21 @@ def table_profile(df: DataFrame, name: str, approximate: bool = False, rsd: floa
             F.lit(name).alias("table_name"), "rows", "symbols", "distinct_times", "first_ts", "last_ts",
             "missing_cells", F.greatest(F.col("rows") - F.col("_distinct_rows"), F.lit(0)).alias("duplicate_rows"),
         )
-    # Exact: one grouping by all columns gives each distinct row with its
-    # multiplicity m; every measure is then one aggregate over that table.
-    m = F.col("_m")
+    # Exact: a 128-bit hash stands for each row, so long texts aren't shuffled.
+    # Hashes skip nulls, so the places of these are hashed too.
+    row = [F.concat_ws("", *[F.isnull(c).cast("int").cast("string") for c in cols]), *cols]
     row_missing = sum((F.when(_missing(df, c), 1).otherwise(0) for c in cols), F.lit(0))
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    hashes = [F.xxhash64(F.lit(seed), *row).alias(f"_row_{seed}") for seed in (1, 2)]
+    grouped = df.groupBy("symbol", "datetime", *hashes).agg(F.count(F.lit(1)).alias("_m"), F.sum(row_missing).alias("_missing"))
     return grouped.agg(
         F.lit(name).alias("table_name"),
-        F.sum(m).alias("rows"),
+        F.sum("_m").alias("rows"),
         F.count_distinct("symbol").alias("symbols"),
         F.count_distinct("datetime").alias("distinct_times"),
         F.min(parsed).alias("first_ts"),
         F.max(parsed).alias("last_ts"),
-        F.sum(m * row_missing).cast("bigint").alias("missing_cells"),
-        F.sum(m - 1).cast("bigint").alias("duplicate_rows"),
+        F.sum("_missing").cast("bigint").alias("missing_cells"),
+        F.sum(F.col("_m") - 1).cast("bigint").alias("duplicate_rows"),
     )
 
 

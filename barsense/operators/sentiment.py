@@ -66,12 +66,12 @@ def token_scores(texts: DataFrame, text_col: str, lexicon: DataFrame, id_col: st
     """One row per ``id_col`` with the six scores of its text, plus ``carry`` columns taken from the row.
 
     ``id_col`` must identify rows of ``texts``.  Texts without tokens keep a
-    row (``explode_outer``) and score zero.  Texts are dealt out by
-    ``id_col`` first, since a file scan may put many of them in one task.
+    row (``explode_outer``) and score zero.  Texts are scored where they are
+    read; only a short row per text is shuffled.
     """
     # The token array is materialised as a column first: the negation lambda
     # looks back into it, and must not re-run the cleaning per token.
-    arr = texts.repartition(id_col).select(id_col, *carry, tokens(clean_text(F.col(text_col))).alias("_toks"))
+    arr = texts.select(id_col, *carry, tokens(clean_text(F.col(text_col))).alias("_toks"))
     arr = arr.withColumn("_negs", negator_flags(F.col("_toks")))
     toks = arr.select(id_col, *carry, F.explode_outer(negated_tokens(F.col("_toks"), F.col("_negs"))).alias("_t")).select(
         id_col, *carry, F.col("_t.tok").alias("tok"), F.col("_t.negated").alias("negated")
@@ -80,8 +80,8 @@ def token_scores(texts: DataFrame, text_col: str, lexicon: DataFrame, id_col: st
     base = F.when(F.col("tok").isNull(), F.lit(None).cast("double")).otherwise(F.coalesce("tok_valence", F.lit(0.0)))
     v = F.when(F.col("negated") & (base != 0), base * F.lit(NEGATION_FACTOR)).otherwise(base)
     scored = scored.withColumn("_v", v)
-    agg = scored.groupBy(id_col).agg(
-        *[F.first(c).alias(c) for c in carry],
+    # the carried columns follow from the id; as keys they allow a hash aggregate where values of text type would need a sort
+    agg = scored.groupBy(id_col, *carry).agg(
         F.count("_v").alias("_n"),
         F.sum("_v").alias("_s"),
         F.sum(F.when(F.col("_v") > 0, F.col("_v") + 1.0).otherwise(0.0)).alias("_p"),

@@ -13,7 +13,7 @@ from barsense.operators.scaling import apply_robust_scale, robust_stats
 from barsense.operators.selection import correlation_ranking, mutual_information
 from barsense.plans import inputs
 from barsense.plans.social import panel, panel_symbols
-from barsense.sources.store import cut_lineage, new_output_dir, write_table
+from barsense.sources.store import new_output_dir, write_table
 
 KEY = ["symbol", "ts"]
 FEATURES = feat.PRODUCTION_FEATURES
@@ -44,15 +44,11 @@ def production_features_reference_fill(spark: SparkSession, data_dir: str) -> Da
     return feat.production_features(panel(spark, data_dir), vocab, fill="backward")
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled production rows, checkpointed to the shared folder for the jobs that reuse them."""
-    vocab = feat.symbol_vocabulary(panel_symbols(spark, data_dir))
-    return cut_lineage(feat.training_rows(panel(spark, data_dir), vocab, horizon=3, min_rows=50))
-
-
 def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Labelled rows with the 52 production features, direction and forward return; written."""
-    return write_table(training_table(spark, data_dir), new_output_dir(spark, "training_set", out_dir))
+    """Labelled rows with the 52 production features, direction and forward return; written once for all who use them."""
+    vocab = feat.symbol_vocabulary(panel_symbols(spark, data_dir))
+    rows = feat.training_rows(panel(spark, data_dir), vocab, horizon=3, min_rows=50)
+    return write_table(rows, new_output_dir(spark, "training_set", out_dir))
 
 
 def label_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +71,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows with ``row_idx`` and ``split`` (lazy)."""
-    return spl.chronological_split(training_table(spark, data_dir))
+    return spl.chronological_split(training_set(spark, data_dir))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,12 +139,12 @@ CORRELATION_CANDIDATES = [c for c in FEATURES if c not in ("open", "high", "low"
 
 def select_by_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top 20 features by absolute correlation with the forward return, above 0.05."""
-    return correlation_ranking(training_table(spark, data_dir), CORRELATION_CANDIDATES, "forward_return")
+    return correlation_ranking(training_set(spark, data_dir), CORRELATION_CANDIDATES, "forward_return")
 
 
 def mutual_information_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binned mutual information of each production feature with the forward return."""
-    t = training_table(spark, data_dir)
+    t = training_set(spark, data_dir)
     return mutual_information(t, FEATURES, "forward_return", bins=10).select("feature", "mi", "rank")
 
 

@@ -13,7 +13,7 @@ from barsense.operators import sentiment as sent
 from barsense.operators.panel import forward_fill, rolling_mean
 from barsense.plans import inputs
 from barsense.sources.landed import BAR_COLUMNS
-from barsense.sources.store import cut_lineage, new_output_dir, write_table
+from barsense.sources.store import new_output_dir, write_table
 
 POST_KEYS = ["post_id", "symbol", "ts"]
 ACTIVITY = ["news_count", "likes", "retweets", "replies", "quotes"]
@@ -101,13 +101,13 @@ def fill_activity(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned daily panel, checkpointed to the shared folder.
+    """The cleaned daily panel, written to the shared folder.
 
     Feature jobs stack dozens of window layers on it; starting them from a
-    materialised panel keeps their plans (and planning time) small and
-    makes the scoring and join work run once.
+    written panel keeps their plans (and planning time) small, makes the
+    scoring and join work run once and lets each job read only its columns.
     """
-    return cut_lineage(clean_panel(inputs.bars(spark, data_dir), _daily_social(spark, data_dir)))
+    return write_table(clean_panel(inputs.bars(spark, data_dir), _daily_social(spark, data_dir)), new_output_dir(spark, "panel"))
 
 
 def panel_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
