@@ -29,11 +29,11 @@ def writes(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(name.removeprefix("write=")) for name in names if name.startswith("write="))
 
 
-def add_write(df: DataFrame, table: str, number: int) -> None:
+def add_write(df: DataFrame, table: str, number: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as write ``number`` of the table, or raise :class:`WriteTakenError` and leave the table as it is."""
     spark = df.sparkSession
     attempt = f"{table}/_attempts/{uuid.uuid4().hex}"
-    df.write.parquet(attempt)
+    df.write.partitionBy(*partition_by).parquet(attempt)
     _publish(spark, attempt, f"{table}/write={number}")
 
 
@@ -50,7 +50,15 @@ def _publish(spark: SparkSession, attempt: str, target: str) -> None:
         raise WriteTakenError(f"{target} exists") from error
 
 
-def read_writes(spark: SparkSession, table: str, only: list[int] | None = None) -> DataFrame:
-    """The table's rows with the number of their ``write``, of all writes or ``only`` some."""
-    paths = [table] if only is None else [f"{table}/write={n}" for n in only]
-    return spark.read.option("basePath", table).parquet(*paths)
+def read_writes(spark: SparkSession, table: str, only: list[int] | None = None, schema: str | None = None) -> DataFrame:
+    """The table's rows with the number of their ``write``, of all writes or ``only`` some.
+
+    Name the ``schema`` of a table that may have no rows yet.
+    """
+    numbers = writes(spark, table) if only is None else only
+    reader = spark.read.option("basePath", table)
+    if schema is not None:
+        reader = reader.schema(f"{schema}, write int")
+        if not numbers:
+            return spark.createDataFrame([], f"{schema}, write int")
+    return reader.parquet(*[f"{table}/write={n}" for n in numbers])

@@ -38,6 +38,11 @@ def clean_bars(raw: DataFrame) -> DataFrame:
         *[F.col(c).cast("double").alias(c) for c in ("dividends", "stock_splits")],
         F.col("volume").cast("bigint").alias("volume"),
     ).where(F.col("ts").isNotNull())
+    return best_repeats(typed)
+
+
+def best_repeats(typed: DataFrame) -> DataFrame:
+    """One row per ``(symbol, ts)`` of typed bars, picked as :func:`clean_bars` says; picks may be merged again."""
     order = ["volume", "close", "open", "high", "low", "dividends", "stock_splits"]
     best = typed.groupBy("symbol", "ts").agg(F.max(F.struct(*order)).alias("_b"))
     return best.select("symbol", "ts", *[F.col(f"_b.{c}").alias(c) for c in BAR_COLUMNS[2:]])

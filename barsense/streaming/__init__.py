@@ -1,10 +1,8 @@
 """Structured Streaming jobs that keep roll-ups and forecasts current as rows arrive.
 
-Each stream processes micro-batches with ``foreachBatch``: it scores or
-cleans only the new rows, appends them to a log folder named by batch id
-(one folder per attempt; readers keep one complete attempt per batch, so a replayed batch never counts twice), recomputes
-the keys the batch touched from the log, and writes those keys as upserts.
-The current table is the newest upsert of every key.  The streaming
-checkpoint records which input files were committed, so a restarted stream
-resumes where it stopped.
+Each stream processes micro-batches with ``foreachBatch``.  What it must
+remember is bounded or split by day, so that a batch reads only what it
+touches, however long the stream has run.  Results and state are growing
+tables with one write per batch: a batch that is replayed after a stop finds
+its write there and never counts twice.
 """

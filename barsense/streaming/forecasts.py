@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsense.operators.forecast import moving_average_forecast, newest_rows, signal_board
-from barsense.sources.landed import clean_bars
+from barsense.sources.growing import read_writes, writes
+from barsense.sources.landed import best_repeats, clean_bars
 from barsense.sources.schemas import RAW_BARS
-from barsense.streaming.log import current, read_log, run_available, write_batch
+from barsense.streaming.log import run_available, write_batch
 
 BOARD_COLUMNS = ["symbol", "last_day", "current_price", "predicted_price", "price_change", "price_change_pct", "signal",
                  "confidence_score", "prediction_date", "confidence"]
@@ -20,25 +21,29 @@ def forecast_stream(spark: SparkSession, source_dir: str, state_dir: str, histor
                     files_per_batch: int = 1) -> DataFrame:
     """Keeps one moving-average forecast row per symbol current over landed bar files; returns the current table.
 
-    Each batch's raw bars are appended to the history log; the symbols it
-    touched are cleaned from their whole logged history (repeats collapse
-    as in the batch load), forecast from their newest ``history`` bars and
-    upserted.  A batch of only old or repeated bars reproduces the same
-    forecast.
+    The state is each symbol's newest ``history`` clean bars, whatever the
+    number of bars that have arrived.  A batch merges its bars into those of
+    the batch before (repeats collapse as in the batch load), forecasts the
+    symbols that it touched and keeps the other forecasts.  The newest write
+    of either table is all that a later batch reads.
     """
-    hist_root = os.path.join(state_dir, "bar_history")
-    upsert_root = os.path.join(state_dir, "forecasts")
+    recent_bars = os.path.join(state_dir, "recent_bars")
+    forecasts = os.path.join(state_dir, "forecasts")
     stream = spark.readStream.schema(RAW_BARS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, hist_root, batch_id)
         ss = batch.sparkSession
-        touched = clean_bars(read_log(ss, hist_root, batch_id)).select("symbol").distinct()
-        raw = read_log(ss, hist_root)
-        bars = clean_bars(raw).join(touched, "symbol", "left_semi")
-        recent = newest_rows(bars, history).drop("rn")
+        arrived = clean_bars(batch)
+        bars = arrived
+        if batch_id > 0:
+            bars = best_repeats(read_writes(ss, recent_bars, [batch_id - 1]).drop("write").unionByName(arrived))
+        write_batch(newest_rows(bars, history).drop("rn"), recent_bars, batch_id)
+        touched = arrived.select("symbol").distinct()
+        recent = read_writes(ss, recent_bars, [batch_id]).drop("write").join(touched, "symbol", "left_semi")
         board = signal_board(moving_average_forecast(recent)).select(*BOARD_COLUMNS)
-        write_batch(board, upsert_root, batch_id)
+        if batch_id > 0:
+            board = board.unionByName(read_writes(ss, forecasts, [batch_id - 1]).drop("write").join(touched, "symbol", "left_anti"))
+        write_batch(board, forecasts, batch_id)
 
     run_available(stream, handle, os.path.join(state_dir, "checkpoint"), "forecasts")
-    return current(read_log(spark, upsert_root), ["symbol"])
+    return read_writes(spark, forecasts, writes(spark, forecasts)[-1:]).drop("write")

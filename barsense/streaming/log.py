@@ -1,46 +1,52 @@
-"""Batch-id keyed logs and upsert tables for ``foreachBatch`` sinks.
-
-Each attempt at a micro-batch writes a folder of its own,
-``root/batch_id=N/attempt=<id>``; nothing is overwritten or removed.  A
-failed attempt leaves no data files (output is committed at job end), and
-every complete attempt of a batch holds the same rows, so readers keep one
-complete attempt per batch and a replayed batch never counts twice.
-"""
+"""State and results of ``foreachBatch`` sinks, as growing tables with one write per batch."""
 
 from __future__ import annotations
 
-import os
-import uuid
+from contextlib import suppress
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsense.sources.growing import WriteTakenError, add_write, read_writes
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, by_month: bool = False) -> None:
+    """Writes a micro-batch's rows, unless an earlier attempt at the same batch has already done so.
+
+    With ``by_month`` the rows are split by the month of their ``day``, which
+    later batches can read singly with :func:`read_months`.
+    """
+    if by_month:
+        df = df.withColumn("month", _month()).hint("rebalance", "month")
+    with suppress(WriteTakenError):
+        add_write(df, table, batch_id, ("month",) if by_month else ())
+
+
+def _month() -> Column:
+    return F.year("day") * 100 + F.month("day")
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
-    """Writes one micro-batch attempt under ``root/batch_id=N`` and returns its folder."""
-    path = os.path.join(root, f"batch_id={batch_id}", f"attempt={uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return path
 
+def read_months(spark: SparkSession, table: str, schema: str, touched: DataFrame, before: int) -> DataFrame:
+    """Rows of the writes ``before`` a number, of only those months that have a ``day`` in ``touched``.
 
-def read_log(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
-    """Logged rows with their ``batch_id``, one complete attempt per batch (optionally one batch only)."""
-    path = root if batch_id is None else os.path.join(root, f"batch_id={batch_id}")
-    df = spark.read.option("basePath", root).parquet(path)
-    first = df.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return df.join(first, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    The calendar bounds the number of months; as literals they keep the other months' files unread.
+    """
+    months = [r[0] for r in touched.select(_month()).distinct().collect()]
+    rows = read_writes(spark, table, schema=f"{schema}, month int")
+    return rows.where(F.col("write") < before).where(F.col("month").isin(months)).drop("month")
 
 
 def current(upserts: DataFrame, keys: list[str]) -> DataFrame:
     """The newest upsert of every key."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return upserts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    w = Window.partitionBy(*keys).orderBy(F.col("write").desc())
+    return upserts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "write")
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, name: str, mode: str = "append") -> None:
     """Processes every available input with ``handler(batch_df, batch_id)`` and stops (resumable via ``checkpoint``)."""
     q = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
