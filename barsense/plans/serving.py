@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
+from contextlib import suppress
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from barsense.operators.joins import asof_latest
 from barsense.plans import inputs
 from barsense.plans.social import lexicon
 from barsense.sources import payloads as pay
+from barsense.sources.growing import WriteTakenError, add_write, read_writes, writes
 from barsense.sources.landed import BAR_COLUMNS
 from barsense.sources.store import new_output_dir, write_table
 
@@ -250,31 +254,34 @@ def refresh_snapshots(spark: SparkSession, store: str, headlines: DataFrame, lex
                       first_day: dt.date, last_day: dt.date) -> DataFrame:
     """Appends snapshots for the (symbol, day) keys the store lacks; stored entries are never rewritten.
 
-    The store is a Parquet folder partitioned by day.  Missing keys are
-    found with an anti join on the stored keys, computed from the headlines
-    and appended; rerunning after a stop (or over its own output) finds no
-    missing key and adds nothing.
+    The store is a growing table.  Missing keys are found with an anti join
+    on the stored keys, computed from the headlines and added in one write,
+    so a run that stops adds nothing, and one that follows finds no missing
+    key.  If another run has added to the store meanwhile, the missing keys
+    are looked up again, so no key is ever stored twice.
     """
-    try:
-        stored = spark.read.parquet(store).select("symbol", "day")
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
-    new = sent.headline_sentiment_as_of(headlines, lex, symbols, first_day, last_day, stored=stored)
-    new = new.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("computed").alias("source"),
-                     F.current_timestamp().alias("written_at"))
-    new.write.mode("append").partitionBy("day").parquet(store)
-    return spark.read.parquet(store)
+    while True:
+        known = writes(spark, store)
+        stored = read_writes(spark, store).select("symbol", "day") if known else None
+        new = sent.headline_sentiment_as_of(headlines, lex, symbols, first_day, last_day, stored=stored)
+        new = new.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("computed").alias("source"),
+                         F.current_timestamp().alias("written_at"))
+        with suppress(WriteTakenError):
+            add_write(new, store, known[-1] + 1 if known else 0)
+            return read_writes(spark, store).drop("write")
+
+
+def seed_snapshots(spark: SparkSession, data_dir: str, store: str) -> None:
+    """Starts a store with the valid cached snapshots."""
+    cache = sent.valid_snapshots(inputs.table(spark, data_dir, "sentiment_cache"))
+    add_write(cache.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("stored").alias("source"), "written_at"), store, 0)
 
 
 def refresh_sentiment_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                                 first_day: dt.date = dt.date(2024, 11, 2), last_day: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Seeds a new store with the valid cached snapshots, then fills every missing bar-symbol day."""
     store = new_output_dir(spark, "sentiment_store", out_dir)
-    cache = sent.valid_snapshots(inputs.table(spark, data_dir, "sentiment_cache"))
-    seed = cache.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("stored").alias("source"), "written_at")
-    seed.write.partitionBy("day").parquet(store)
+    seed_snapshots(spark, data_dir, store)
     symbols = inputs.bars(spark, data_dir).select("symbol").distinct()
     h = inputs.table(spark, data_dir, "headlines")
     out = refresh_snapshots(spark, store, h, lexicon(spark, data_dir), symbols, first_day, last_day)
@@ -296,98 +303,81 @@ SENTIMENT_FEATURES = {
 }
 
 
-def latest_bundle(spark: SparkSession, out_dir: str | None = None) -> str | None:
-    """The newest model bundle folder under the shared output root, if any."""
-    import os
-
-    from barsense.sources.store import shared_root
-
-    base = out_dir or os.path.join(shared_root(spark), "barsense-out")
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    found = [(s.getModificationTime(), s.getPath().toString()) for s in fs.listStatus(path)
-             if s.getPath().getName().startswith("model_bundle-") and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "metadata"))]
-    return max(found)[1] if found else None
+def model_answers(spark: SparkSession, data_dir: str, answers: DataFrame, bundle_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecasts of a saved bundle's models for the requests that the cascade answered from bars; written.
 
-
-def serve(spark: SparkSession, data_dir: str, bundle_dir: str | None, out_dir: str | None = None) -> DataFrame:
-    """Answers every forecast request end to end; the model rule first when a bundle loads, else the rules.
-
-    Per request: the cascade fixes source and current price.  Where it
-    forecast from bars (at least 50 live candles, or stored bars before the
-    request day) the newest feature row of those bars, with the request
-    day's refreshed sentiment snapshot, is scored by the bundle's direction
-    and magnitude models; without a usable bundle the moving-average rule
-    stands (and the drift rule where no moving average exists).
+    The newest feature row of those bars, with the request day's refreshed
+    sentiment snapshot, is scored by the direction and magnitude models.
     """
     from barsense.operators import models as mdl
     from barsense.operators.features import PRODUCTION_FEATURES, encode_symbols, production_features
     from barsense.plans.modeling import model_rule
 
-    requests = inputs.table(spark, data_dir, "forecast_requests")
-    quotes = inputs.table(spark, data_dir, "quote_payloads")
     candles = inputs.table(spark, data_dir, "candle_payloads")
     bars = inputs.bars(spark, data_dir)
-    answers = cascade(requests, quotes, candles, bars)
-    bundle = None
+    direction, magnitude, vocab, _ = mdl.load_bundle(spark, bundle_dir)
+    out = answers.withColumn("day", F.to_date("requested_at"))
+    # sentiment snapshots of the requested symbols for the request days, refreshed into a new store
+    days = out.where(F.col("symbol").isNotNull()).agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    store = new_output_dir(spark, "serving_sentiment", out_dir)
+    seed_snapshots(spark, data_dir, store)
+    req_syms = out.select("symbol").where(F.col("symbol").isNotNull()).distinct()
+    snaps = refresh_snapshots(spark, store, inputs.table(spark, data_dir, "headlines"), lexicon(spark, data_dir),
+                              req_syms, days["lo"], days["hi"])
+    snaps = snaps.select("symbol", "day", *[F.coalesce(F.col(c), F.lit(v)).cast("double").alias(f"_s_{c}")
+                                            for c, v in sent.SNAPSHOT_DEFAULTS.items()])
+    # price features over stored history and over each live payload's candles
+    zero_social = {c: F.lit(0.0) for c in ("news_count", "positive_mean", "neutral_mean", "negative_mean",
+                                            "news_count_7d_avg", "news_count_30d_avg")}
+    stored_feats = production_features(bars.join(req_syms, "symbol", "left_semi").withColumns(zero_social), vocab)
+    live = pay.parse_candles(candles).where(F.col("close").isNotNull())
+    live = live.withColumn("_real", F.col("symbol")).withColumn("symbol", F.concat_ws("#", "symbol", F.col("request_id").cast("string")))
+    live_feats = production_features(live.withColumns(zero_social), vocab, extra=("_real", "request_id"))
+    live_new = newest_rows(live_feats, 1).drop("rn")
+    feat_struct = F.struct(*PRODUCTION_FEATURES)
+    st = asof_latest(out.withColumn("_dayts", F.col("day").cast("timestamp_ntz")),
+                     stored_feats.select("symbol", "ts", feat_struct.alias("_f")),
+                     "symbol", "_dayts", "ts", "_f", strict=True, out="_fs")
+    st = st.join(live_new.select(F.col("request_id").alias("_pid"), feat_struct.alias("_fl")), "_pid", "left")
+    use_live = F.col("source") == "live"
+    chosen = F.when(use_live, F.col("_fl")).otherwise(F.col("_fs"))
+    scored_in = st.withColumn("_f", chosen).where(F.col("_f").isNotNull() & F.col("method").isin("moving_average"))
+    scored_in = scored_in.join(snaps, ["symbol", "day"], "left")
+    cols = {}
+    for f in PRODUCTION_FEATURES:
+        src = SENTIMENT_FEATURES.get(f)
+        if src is not None:
+            cols[f] = F.coalesce(F.col(f"_s_{src}"), F.lit(sent.SNAPSHOT_DEFAULTS[src])).cast("double")
+        elif f == "sentiment_momentum_7":
+            cols[f] = F.lit(0.0)
+        else:
+            cols[f] = F.col(f"_f.{f}")
+    scored_in = scored_in.withColumns(cols)
+    scored_in = encode_symbols(scored_in.drop("symbol_code"), vocab, F.col("symbol"))
+    scored = mdl.regression(magnitude, mdl.up_probability(direction, scored_in.withColumn("close", F.col("current_price"))),
+                            "predicted_return")
+    ruled = model_rule(scored.select("request_id", "symbol", "close", "p_up", "predicted_return"), keep=["request_id"])
+    fields = ["predicted_price", "price_change", "price_change_pct", "signal", "confidence_score"]
+    return write_table(ruled.select("request_id", F.struct(*fields).alias("_m")), new_output_dir(spark, "model_answers", out_dir))
+
+
+def serve(spark: SparkSession, data_dir: str, bundle_dir: str | None, out_dir: str | None = None) -> DataFrame:
+    """Answers every forecast request end to end: by the bundle's models where possible, else by the cascade's rules.
+
+    A bundle that can't be loaded, or whose models can't score the requests,
+    leaves the rules' answers and a warning.
+    """
+    out = answered_requests(spark, data_dir)
+    modelled = None
     if bundle_dir:
         try:
-            bundle = mdl.load_bundle(spark, bundle_dir)
-        except Exception:
-            bundle = None
-    out = answers.withColumn("day", F.to_date("requested_at"))
-    if bundle is not None:
-        direction, magnitude, vocab, _ = bundle
-        # sentiment snapshots of the requested symbols for the request days, refreshed into a new store
-        days = out.where(F.col("symbol").isNotNull()).agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
-        store = new_output_dir(spark, "serving_sentiment", out_dir)
-        cache = sent.valid_snapshots(inputs.table(spark, data_dir, "sentiment_cache"))
-        cache.select("symbol", "day", *sent.SNAPSHOT_COLUMNS, F.lit("stored").alias("source"), "written_at") \
-            .write.partitionBy("day").parquet(store)
-        req_syms = out.select("symbol").where(F.col("symbol").isNotNull()).distinct()
-        snaps = refresh_snapshots(spark, store, inputs.table(spark, data_dir, "headlines"), lexicon(spark, data_dir),
-                                  req_syms, days["lo"], days["hi"])
-        snaps = snaps.select("symbol", "day", *[F.coalesce(F.col(c), F.lit(v)).cast("double").alias(f"_s_{c}")
-                                                for c, v in sent.SNAPSHOT_DEFAULTS.items()])
-        # price features over stored history and over each live payload's candles
-        zero_social = {c: F.lit(0.0) for c in ("news_count", "positive_mean", "neutral_mean", "negative_mean",
-                                                "news_count_7d_avg", "news_count_30d_avg")}
-        stored_feats = production_features(bars.join(req_syms, "symbol", "left_semi").withColumns(zero_social), vocab)
-        live = pay.parse_candles(candles).where(F.col("close").isNotNull())
-        live = live.withColumn("_real", F.col("symbol")).withColumn("symbol", F.concat_ws("#", "symbol", F.col("request_id").cast("string")))
-        live_feats = production_features(live.withColumns(zero_social), vocab, extra=("_real", "request_id"))
-        live_new = newest_rows(live_feats, 1).drop("rn")
-        feat_struct = F.struct(*PRODUCTION_FEATURES)
-        st = asof_latest(out.withColumn("_dayts", F.col("day").cast("timestamp_ntz")),
-                         stored_feats.select("symbol", "ts", feat_struct.alias("_f")),
-                         "symbol", "_dayts", "ts", "_f", strict=True, out="_fs")
-        st = st.join(live_new.select(F.col("request_id").alias("_pid"), feat_struct.alias("_fl")), "_pid", "left")
-        use_live = F.col("source") == "live"
-        chosen = F.when(use_live, F.col("_fl")).otherwise(F.col("_fs"))
-        scored_in = st.withColumn("_f", chosen).where(F.col("_f").isNotNull() & F.col("method").isin("moving_average"))
-        scored_in = scored_in.join(snaps, ["symbol", "day"], "left")
-        cols = {}
-        for f in PRODUCTION_FEATURES:
-            src = SENTIMENT_FEATURES.get(f)
-            if src is not None:
-                cols[f] = F.coalesce(F.col(f"_s_{src}"), F.lit(sent.SNAPSHOT_DEFAULTS[src])).cast("double")
-            elif f == "sentiment_momentum_7":
-                cols[f] = F.lit(0.0)
-            else:
-                cols[f] = F.col(f"_f.{f}")
-        scored_in = scored_in.withColumns(cols)
-        scored_in = encode_symbols(scored_in.drop("symbol_code"), vocab, F.col("symbol"))
-        scored = mdl.regression(magnitude, mdl.up_probability(direction, scored_in.withColumn("close", F.col("current_price"))),
-                                "predicted_return")
-        ruled = model_rule(scored.select("request_id", "symbol", "close", "p_up", "predicted_return"), keep=["request_id"])
-        out = out.join(ruled.select("request_id", F.struct("predicted_price", "price_change", "price_change_pct", "signal",
-                                                             "confidence_score").alias("_m")), "request_id", "left")
-    else:
-        out = out.withColumn("_m", F.lit(None).cast("struct<predicted_price:double,price_change:double,"
-                                                     "price_change_pct:double,signal:string,confidence_score:double>"))
+            modelled = model_answers(spark, data_dir, out, bundle_dir, out_dir)
+        except (PySparkException, Py4JJavaError) as failure:
+            warnings.warn(f"no forecasts from the models in {bundle_dir}: {failure}", stacklevel=2)
+    if modelled is None:
+        fields = "predicted_price double, price_change double, price_change_pct double, signal string, confidence_score double"
+        modelled = spark.createDataFrame([], f"request_id long, _m struct<{fields}>")
+    out = out.join(modelled, "request_id", "left")
     has_model = F.col("_m").isNotNull()
     final = out.select(
         "request_id",
@@ -415,5 +405,5 @@ def serve(spark: SparkSession, data_dir: str, bundle_dir: str | None, out_dir: s
 
 
 def serve_forecasts(spark: SparkSession, data_dir: str, bundle_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """All forecast requests answered with the newest saved bundle (rule-based when none is saved)."""
-    return serve(spark, data_dir, bundle_dir or latest_bundle(spark, out_dir), out_dir)
+    """All forecast requests answered, with the models saved in ``bundle_dir`` if it is given."""
+    return serve(spark, data_dir, bundle_dir, out_dir)

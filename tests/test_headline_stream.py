@@ -7,6 +7,7 @@ import os
 
 from barsense.operators import sentiment as sent
 from barsense.plans import serving
+from barsense.sources.growing import add_write, read_writes
 from barsense.streaming.headlines import headline_sentiment_batch, headline_sentiment_stream
 
 HEADLINES = "headline_id long, symbol string, published_at timestamp, fetched_at timestamp, title string, publisher string"
@@ -42,8 +43,22 @@ def test_only_missing_snapshots_are_added(spark, out_dir):
     first, last = dt.date(2024, 3, 1), dt.date(2024, 3, 3)
     symbols = spark.createDataFrame([("A",), ("B",)], "symbol string")
     serving.refresh_snapshots(spark, store, heads, lexicon(spark), symbols, first, first)
-    before = {(r.symbol, r.day): r for r in spark.read.parquet(store).collect()}
+    before = {(r.symbol, r.day): r for r in read_writes(spark, store).drop("write").collect()}
     after = {(r.symbol, r.day): r for r in serving.refresh_snapshots(spark, store, heads, lexicon(spark), symbols, first, last).collect()}
     assert len(before) == 2 and len(after) == 6 and all(after[k] == r for k, r in before.items())
     assert [after["A", dt.date(2024, 3, i)].news_count for i in (1, 2, 3)] == [1, 2, 2]
     assert serving.refresh_snapshots(spark, store, heads, lexicon(spark), symbols, first, last).count() == 6
+
+
+def test_two_runs_at_once_store_no_key_twice(spark, out_dir, monkeypatch):
+    store = os.path.join(out_dir, "snapshots-twice")
+    heads = spark.createDataFrame([headline(1, "A", 0, 0.5, "fine day")], HEADLINES)
+    job = (spark, store, heads, lexicon(spark), spark.createDataFrame([("A",)], "symbol string"), dt.date(2024, 3, 1), dt.date(2024, 3, 2))
+
+    def overtaken(*args):
+        monkeypatch.setattr(serving, "add_write", add_write)
+        serving.refresh_snapshots(*job)
+        add_write(*args)
+
+    monkeypatch.setattr(serving, "add_write", overtaken)
+    assert serving.refresh_snapshots(*job).count() == 2
