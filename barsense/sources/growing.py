@@ -22,10 +22,16 @@ class WriteTakenError(RuntimeError):
 
 
 def writes(spark: SparkSession, table: str) -> list[int]:
-    """The numbers of a table's writes, ascending; none if the table doesn't exist yet."""
+    """The numbers of a table's writes, ascending; none if the table doesn't exist yet.
+
+    A folder that holds anything else is not taken for an empty table.
+    """
     path = spark._jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     names = [x.getPath().getName() for x in fs.listStatus(path)] if fs.exists(path) else []
+    foreign = [name for name in names if not name.startswith(("write=", "_", "."))]
+    if foreign:
+        raise ValueError(f"{table} isn't a growing Parquet table: it holds {foreign[0]}")
     return sorted(int(name.removeprefix("write=")) for name in names if name.startswith("write="))
 
 
