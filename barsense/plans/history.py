@@ -11,6 +11,7 @@ from barsense.operators import indicators as ind
 from barsense.operators.joins import asof_latest
 from barsense.plans import inputs
 from barsense.plans.serving import CASCADE_COLUMNS, answered_requests, bar_state
+from barsense.sources.payloads import parse_candles
 from barsense.sources.store import new_output_dir, write_table
 
 
@@ -91,3 +92,38 @@ def score_served_forecasts(spark: SparkSession, data_dir: str, out_dir: str | No
     )
     write_table(summary, f"{root}/summary")
     return scored
+
+
+FILLED = ["open", "high", "low", "close", "volume"]
+
+
+def merge_candles(bars: DataFrame, candles: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Clean ``bars`` completed by broker ``candles``: missing days are added and missing values filled.
+
+    A candle counts if it has a close and its day was over when it was
+    requested; of several for one bar, the latest requested does.  Stored
+    values always stay.  ``origin`` is ``stored``, ``filled`` or ``added``;
+    ``conflict`` marks closes that differ by more than ``tolerance``, with
+    the broker's in ``candle_close``.
+    """
+    usable = candles.where(F.col("close").isNotNull() & (F.to_date("ts") < F.to_date("requested_at")))
+    order = ["requested_at", "request_id", "volume", "close", "open", "high", "low"]
+    newest = usable.groupBy(F.upper(F.trim("symbol")).alias("symbol"), "ts").agg(F.max(F.struct(*order)).alias("candle"))
+    both = bars.withColumn("stored", F.lit(True)).join(newest, ["symbol", "ts"], "full")
+    values = {c: F.coalesce(F.col(c), F.col(f"candle.{c}")) for c in FILLED}
+    filled = [F.col(c).isNull() & F.col(f"candle.{c}").isNotNull() for c in FILLED]
+    origin = F.when(F.col("stored").isNull(), "added").when(F.greatest(*filled), "filled").otherwise("stored")
+    differ = F.abs(F.col("close") - F.col("candle.close")) > tolerance
+    return both.select(
+        "symbol", "ts", *[x.alias(c) for c, x in values.items()], "dividends", "stock_splits",
+        origin.alias("origin"), F.coalesce(differ, F.lit(False)).alias("conflict"), F.col("candle.close").alias("candle_close"),
+    )
+
+
+def refresh_bar_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The bar history brought up to date from landed candles; also writes the conflicts with both closes."""
+    root = new_output_dir(spark, "bar_history", out_dir)
+    merged = merge_candles(inputs.bars(spark, data_dir), parse_candles(inputs.table(spark, data_dir, "candle_payloads")))
+    merged = write_table(merged, f"{root}/merged")
+    write_table(merged.where("conflict").select("symbol", "ts", "close", "candle_close"), f"{root}/conflicts")
+    return merged.drop("candle_close")

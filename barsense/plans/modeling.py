@@ -6,6 +6,8 @@ arguments so smaller settings can be used for quick runs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
@@ -17,12 +19,15 @@ from barsense.operators import evaluation as ev
 from barsense.operators import models as mdl
 from barsense.operators.features import PRODUCTION_FEATURES, production_features, symbol_vocabulary
 from barsense.operators.forecast import apply_move, newest_rows
+from barsense.operators.indicators import rolling_volatility
 from barsense.operators.panel import lead
 from barsense.operators.selection import elimination_schedule
 from barsense.operators.splits import walk_forward_folds as fold_table
+from barsense.plans import inputs
 from barsense.plans.features import select_by_correlation, split_table
 from barsense.plans.social import panel, panel_symbols
-from barsense.sources.store import new_output_dir
+from barsense.plans.stored_panel import distinct_panel, panel_training_rows
+from barsense.sources.store import new_output_dir, write_table
 
 FEATURES = PRODUCTION_FEATURES
 KEY = ["symbol", "ts"]
@@ -296,16 +301,14 @@ def research_model_training(spark: SparkSession, data_dir: str, top_k: int = 20,
     from barsense.operators import splits as spl
     from barsense.operators.scaling import apply_robust_scale, robust_stats
     from barsense.operators.selection import correlation_ranking
-    from barsense.plans import inputs
     from barsense.plans.features import research_table
     from barsense.plans.social import _daily_social
-    from barsense.sources.store import cut_lineage
 
     wide = research_table(inputs.bars(spark, data_dir), _daily_social(spark, data_dir))
     numeric = [f.name for f in wide.schema.fields
                if f.dataType.typeName() in ("double", "long", "integer")
                and f.name not in ("target", "open", "high", "low", "close", "volume", "dividends", "stock_splits")]
-    split = cut_lineage(spl.chronological_split(wide))
+    split = write_table(spl.chronological_split(wide), new_output_dir(spark, "research_rows"))
     train = split.where(F.col("split") == "train")
     chosen = [r["feature"] for r in correlation_ranking(train, numeric, "target", min_abs=0.0, k=top_k).collect()]
     stats = robust_stats(train, chosen).collect()
@@ -325,3 +328,45 @@ def research_model_training(spark: SparkSession, data_dir: str, top_k: int = 20,
     long = with_close.select(*KEY, F.col("target").alias("actual"), "close", F.explode(models).alias("_m"))
     long = long.select(*KEY, "_m.model", F.lit("test").alias("split"), "close", "actual", "_m.predicted")
     return ev.model_leaderboard(long)
+
+
+def _numbers(report: DataFrame, diagnostic: str, scope: str | None = None) -> DataFrame:
+    """A report's numeric columns as rows of ``diagnostic``, ``scope``, ``measure`` and ``value``."""
+    measures = [c for c, kind in report.dtypes if c != scope and kind in ("double", "bigint", "int")]
+    named = report.select((F.col(scope) if scope else F.lit("all")).alias("scope"), *[F.col(c).cast("double").alias(c) for c in measures])
+    return named.unpivot(["scope"], measures, "measure", "value").select(F.lit(diagnostic).alias("diagnostic"), "scope", "measure", "value")
+
+
+def prediction_diagnostics(test: DataFrame, importance: DataFrame) -> DataFrame:
+    """The six diagnostics of one model's test predictions, a row per number.
+
+    ``test`` has ``symbol``, ``ts``, ``predicted``, ``actual`` and ``vol``,
+    the volatility to split by; ``importance`` has ``feature`` and ``share``.
+    """
+    test = test.withColumns({"model": F.lit("model"), "split": F.lit("test")})
+    strata = ev.volatility_strata(test.where(F.col("vol").isNotNull()))
+    reports = [
+        _numbers(ev.regression_metrics(test).select("test_rmse", "test_r2"), "hold_out"),
+        _numbers(ev.per_symbol_metrics(test), "symbol", "symbol"),
+        _numbers(ev.recent_metrics(test), "recent", "symbol"),
+        _numbers(strata, "volatility", "stratum"),
+        _numbers(ev.error_distribution(test).drop("rows"), "error"),
+        _numbers(importance.select("feature", "share"), "importance", "feature"),
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def price_model_diagnostics(spark: SparkSession, data_dir: str, params: mdl.ForestParams = mdl.FOREST_PRESET,
+                            out_dir: str | None = None) -> DataFrame:
+    """Diagnostics of the next-close forest fitted on the stored clean panel; saves the forest and its test predictions."""
+    root = new_output_dir(spark, "price_model", out_dir)
+    rows = panel_training_rows(distinct_panel(inputs.table(spark, data_dir, "clean_panel")), root)
+    volatility = rolling_volatility(rows.select(*KEY, "close")).select(*KEY, "volatility_10")
+    labelled = _with_next_close(rows.join(volatility, KEY)).persist()
+    model = mdl.fit(mdl.regressor_pipeline(FEATURES, params), labelled.where(F.col("split") == "train"), "next_close")
+    model.save(f"{root}/forest")
+    scored = mdl.regression(model, labelled.where(F.col("split") == "test"), "predicted")
+    test = scored.select(*KEY, "predicted", F.col("next_close").alias("actual"), F.col("volatility_10").alias("vol"))
+    test = write_table(test, f"{root}/test_predictions")
+    labelled.unpersist()
+    return prediction_diagnostics(test, importance_table(spark, mdl.importances(model, FEATURES)))

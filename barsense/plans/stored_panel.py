@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barsense.functions.numeric import safe_div
 from barsense.operators import features as feat
+from barsense.operators import indicators as ind
 from barsense.operators import splits as spl
 from barsense.operators.forecast import newest_rows
 from barsense.operators.panel import forward_fill, union_panels
@@ -14,6 +15,7 @@ from barsense.operators.selection import correlation_ranking, mutual_information
 from barsense.operators.sentiment import SOCIAL_COLUMNS
 from barsense.plans import inputs, social
 from barsense.plans.features import CORRELATION_CANDIDATES
+from barsense.plans.history import adjust_for_splits
 from barsense.sources.growing import add_write, read_writes, writes
 from barsense.sources.store import new_output_dir, write_table
 from barsense.sources.tables import read_table, require_columns
@@ -37,6 +39,12 @@ def distinct_panel(panel: DataFrame) -> DataFrame:
     return best.select(*KEY, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
+def panel_training_rows(panel: DataFrame, root: str) -> DataFrame:
+    """A panel's labelled feature rows with their place in time order and split, written below ``root``."""
+    labelled = write_table(feat.training_rows(panel, feat.symbol_vocabulary(panel)), f"{root}/labelled")
+    return write_table(spl.chronological_split(labelled), f"{root}/training")
+
+
 def production_features_from_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Features, labels and split of the stored panel's training rows.
 
@@ -46,10 +54,8 @@ def production_features_from_panel(spark: SparkSession, data_dir: str, out_dir:
     """
     root = new_output_dir(spark, "panel_features", out_dir)
     panel = write_table(distinct_panel(read_table(spark, data_dir, "clean_panel")), f"{root}/panel")
-    vocabulary = feat.symbol_vocabulary(panel)
-    write_table(feat.production_features(panel, vocabulary), f"{root}/features")
-    labelled = write_table(feat.training_rows(panel, vocabulary), f"{root}/labelled")
-    training = write_table(spl.chronological_split(labelled), f"{root}/training")
+    write_table(feat.production_features(panel, feat.symbol_vocabulary(panel)), f"{root}/features")
+    training = panel_training_rows(panel, root)
     train_rows = training.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("n"))
     write_table(spl.walk_forward_folds(train_rows), f"{root}/folds")
     write_table(correlation_ranking(training, CORRELATION_CANDIDATES, "forward_return"), f"{root}/correlation")
@@ -128,3 +134,38 @@ def lead_lag(panel: DataFrame, most: int = 5) -> DataFrame:
 def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each symbol's sentiment runs ahead of its price: their correlation five rows either way."""
     return lead_lag(distinct_panel(read_table(spark, data_dir, "clean_panel")))
+
+
+def mood_portfolios(panel: DataFrame, horizon: int = 3) -> DataFrame:
+    """Per time: the mean forward return of the fifth of stocks with the best mood, of that with the worst and of all.
+
+    Mood is the positive minus the negative mean score; differences under
+    1e-9 don't count, and of equal moods the first symbol ranks higher.
+    Closes are adjusted for splits.  A time needs two stocks with a mood and
+    a return.
+    """
+    moods = panel.select("symbol", "ts", F.round(F.col("positive_mean") - F.col("negative_mean"), 9).alias("mood"))
+    returns = ind.forward_targets(adjust_for_splits(panel), horizon=horizon).select("symbol", "ts", "forward_return")
+    rows = moods.join(returns, ["symbol", "ts"]).where("mood IS NOT NULL AND forward_return IS NOT NULL")
+    at = Window.partitionBy("ts")
+    rows = rows.withColumns({"stocks": F.count(F.lit(1)).over(at), "place": F.row_number().over(at.orderBy(F.desc("mood"), "symbol"))})
+    rows = rows.where("stocks >= 2").withColumn("picks", F.greatest(F.floor(F.col("stocks") / 5), F.lit(1)))
+    gain = F.col("forward_return")
+    return rows.groupBy("ts", "stocks", "picks").agg(
+        F.avg(F.when(F.col("place") <= F.col("picks"), gain)).alias("top_return"),
+        F.avg(F.when(F.col("place") > F.col("stocks") - F.col("picks"), gain)).alias("bottom_return"),
+        F.avg(gain).alias("market_return"),
+    )
+
+
+def sentiment_portfolio_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether mood picks winners, day by day; also writes a summary per year."""
+    root = new_output_dir(spark, "mood_portfolios", out_dir)
+    days = write_table(mood_portfolios(distinct_panel(read_table(spark, data_dir, "clean_panel"))), f"{root}/days")
+    summary = days.groupBy(F.year("ts").alias("year")).agg(
+        F.count(F.lit(1)).alias("days"),
+        *[F.avg(c).alias(c) for c in ("top_return", "bottom_return", "market_return")],
+        F.avg((F.col("top_return") > F.col("market_return")).cast("double")).alias("top_beats_market"),
+    )
+    write_table(summary, f"{root}/years")
+    return days

@@ -46,11 +46,3 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
         reader = reader.option("header", True).schema(df.schema)
     return reader.load(path)
 
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (executor loss safe) before iterative reuse.
-
-    Uses ``DataFrame.checkpoint`` into the session's shared checkpoint folder.
-    """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)

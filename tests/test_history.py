@@ -8,6 +8,9 @@ import os
 import pytest
 
 from barsense.plans import features, history, stored_panel
+from barsense.plans.history import merge_candles
+from barsense.plans.modeling import prediction_diagnostics
+from barsense.plans.stored_panel import mood_portfolios
 from barsense.sources.tables import MissingColumnsError
 
 DAY = dt.datetime(2024, 1, 1)
@@ -71,3 +74,52 @@ def test_split_needs_no_features(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     want = features.split_table(spark, folder).select("symbol", "ts", "row_idx", "split").collect()
     assert sorted(features.chronological_split(spark, folder).collect()) == sorted(want)
+
+
+def test_candles_complete_the_stored_bars(spark):
+    at = dt.datetime(2024, 3, 1)
+    bars = [("A", at, 1.0, None, 1.0, 1.5, 9, 0.0, 0.0), ("A", at + dt.timedelta(1), 2.0, 2.0, 2.0, 2.0, 9, 0.0, 0.0), ("B", at, 1.0, 1.0, 1.0, None, 1, 0.0, 0.0)]
+    bars = spark.createDataFrame(bars, "symbol string, ts timestamp_ntz, open double, high double, low double, close double, volume long, dividends double, stock_splits double")
+    noon = dt.datetime(2024, 3, 3, 12)
+    candles = [
+        (1, " a", noon, at, 1.0, 7.0, 1.0, 1.504, 5),
+        (2, "A", noon, at + dt.timedelta(1), 2.0, 2.0, 2.0, 2.1, 5),
+        (3, "A", noon, at + dt.timedelta(2), 3.0, 3.0, 3.0, 3.0, 5),  # that day isn't over
+        (4, "B", noon, at, None, None, None, None, 5),
+        (5, "C", noon, at, 4.0, 4.0, 4.0, 4.0, 5),
+        (6, "C", noon + dt.timedelta(1), at, 4.0, 4.0, 4.0, 4.5, 5),
+    ]
+    candles = spark.createDataFrame(candles, "request_id long, symbol string, requested_at timestamp_ntz, ts timestamp_ntz, open double, high double, low double, close double, volume long")
+    merged = merge_candles(bars, candles)
+    got = {(r.symbol, r.ts.day): (r.high, r.close, r.volume, r.dividends, r.origin, r.conflict) for r in merged.collect()}
+    assert got == {
+        ("A", 1): (7.0, 1.5, 9, 0.0, "filled", False),
+        ("A", 2): (2.0, 2.0, 9, 0.0, "stored", True),
+        ("B", 1): (1.0, None, 1, 0.0, "stored", False),
+        ("C", 1): (4.0, 4.5, 5, None, "added", False),
+    }
+    again = merge_candles(merged.drop("origin", "conflict", "candle_close"), candles)
+    assert {(r.symbol, r.ts.day): (r.high, r.close, r.volume) for r in again.collect()} == {k: v[:3] for k, v in got.items()}
+
+
+def test_portfolios_by_mood(spark):
+    day = lambda i: dt.datetime(2024, 3, 1 + i)
+    # later closes give returns of 10 % for A, -50 % for B and 0 % for C, whose split changes nothing
+    closes = {"A": [10, 11, 11], "B": [10, 5, 5], "C": [10, 5, 5]}
+    moods = {"A": (0.5, 0.1), "B": (0.5 + 1e-12, 0.1), "C": (0.0, 0.3)}
+    rows = [(s, day(i), *[float(c)] * 4, 1, 2.0 if (s, i) == ("C", 1) else 0.0, *moods[s]) for s, series in closes.items() for i, c in enumerate(series)]
+    panel = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, open double, high double, low double, close double, volume long, stock_splits double, positive_mean double, negative_mean double")
+    (first, second) = mood_portfolios(panel, horizon=1).orderBy("ts").collect()
+    assert (first.stocks, first.picks) == (3, 1)
+    assert (first.top_return, first.bottom_return, first.market_return) == pytest.approx((0.1, 0.0, -0.4 / 3))
+    assert second.market_return == 0
+
+
+def test_diagnostics_of_one_model(spark):
+    rows = [("A", dt.datetime(2024, 1, 1) + dt.timedelta(i), 10.0 + i % 7, 10.0 + i % 7 + (i % 5), float(i % 11)) for i in range(100)]
+    test = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, actual double, predicted double, vol double")
+    shares = spark.createDataFrame([("x", 0.75), ("y", 0.25)], "feature string, share double")
+    got = {(r.diagnostic, r.scope, r.measure): r.value for r in prediction_diagnostics(test, shares).collect()}
+    assert got["hold_out", "all", "test_rmse"] == pytest.approx(6**0.5) and got["symbol", "A", "rows"] == 100 and got["recent", "A", "rows"] == 10
+    assert [got["error", "all", f"p{k}"] for k in (25, 50, 75, 95)] == pytest.approx([1, 2, 3, 4])
+    assert got["importance", "x", "share"] == 0.75 and {k[1] for k in got if k[0] == "volatility"} == {"high", "low"}
