@@ -30,26 +30,76 @@ def _terms(word: str) -> set[str]:
     return {word, *(f"{word[:n]}*" for n in STEMS if len(word) >= n)}
 
 
-class InvertedIndex:
-    """Exact nearest neighbours by cosine over sparse unit vectors: each term has a list of its weights in all examples."""
+class Block:
+    """Examples that are compared together: how much each term can add to a cosine here, and what it adds for each."""
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], n_terms: int, labels: np.ndarray, ids: np.ndarray):
-        terms = np.concatenate([x for x, _ in vectors]) if vectors else np.empty(0, np.int32)
+    def __init__(self, examples: np.ndarray, terms: np.ndarray, weights: np.ndarray, owners: np.ndarray):
+        self.examples = examples
         order = np.argsort(terms, kind="stable")
-        self.places = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(x) for x, _ in vectors])[order]
-        self.weights = (np.concatenate([x for _, x in vectors]) if vectors else np.empty(0))[order]
-        self.starts = np.searchsorted(terms[order], np.arange(n_terms + 1))
-        self.labels, self.ids = labels, ids
+        terms, weights, owners = terms[order], weights[order], owners[order]
+        self.terms, self.starts, length = np.unique(terms, return_index=True, return_counts=True)
+        self.most = np.maximum.reduceat(weights, self.starts) if len(terms) else weights
+        # terms of many examples stand in a matrix, the others in lists of their examples
+        common = length * 16 >= len(examples)
+        self.column = np.where(common, np.cumsum(common) - 1, -1)
+        self.matrix = np.zeros((len(examples), int(common.sum())), np.float32)
+        column = np.repeat(self.column, length)
+        self.matrix[owners[column >= 0], column[column >= 0]] = weights[column >= 0]
+        self.starts = np.append(0, np.cumsum(np.where(common, 0, length)))
+        self.owners, self.weights = owners[column < 0], weights[column < 0]
+
+    def cosines(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """Of all examples with a text that has ``weights`` for the terms in places ``at``."""
+        column = self.column[at]
+        query = np.zeros(self.matrix.shape[1], np.float32)
+        query[column[column >= 0]] = weights[column >= 0]
+        total = (self.matrix @ query).astype(float)
+        rare, weights = at[column < 0], weights[column < 0]
+        length = self.starts[rare + 1] - self.starts[rare]
+        entries = np.repeat(self.starts[rare] - np.cumsum(length) + length, length) + np.arange(length.sum())
+        return total + np.bincount(self.owners[entries], self.weights[entries] * np.repeat(weights, length), len(total))
+
+
+class BlockMaxIndex:
+    """Exact nearest neighbours by cosine over sparse unit vectors.
+
+    Examples that share their most common term, and so mostly their language, stand in the same blocks.  The greatest
+    weights in a block bound its cosines; a block whose bound is below the neighbours found so far is skipped.
+    """
+
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, labels: np.ndarray, ids: np.ndarray, size: int = 1_000):
+        self.labels, self.ids, self.blocks = labels, ids, []
+        if not len(ids):
+            return
+        times, ends = np.bincount(terms), np.cumsum(lengths)
+        leading = np.array([part[times[part].argmax()] for part in np.split(terms, ends[:-1])])
+        order = np.argsort(leading, kind="stable")
+        for examples in np.split(order, range(size, len(order), size)):
+            entries = np.concatenate([np.arange(ends[i] - lengths[i], ends[i]) for i in examples])
+            owners = np.repeat(np.arange(len(examples), dtype=np.int32), lengths[examples])
+            self.blocks.append(Block(examples, terms[entries], weights[entries], owners))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples, the nearest first."""
-        cosines = np.zeros(len(self.ids))
-        for start, end, weight in zip(self.starts[terms].tolist(), self.starts[terms + 1].tolist(), weights.tolist(), strict=True):
-            cosines[self.places[start:end]] += weight * self.weights[start:end]
-        least = np.partition(cosines, -k)[-k] if len(cosines) > k else -1.0
-        places = np.flatnonzero(cosines >= least)
-        places = places[np.argsort(-cosines[places], kind="stable")[:k]]
-        return places, cosines[places]
+        """Places and cosines of the ``k`` nearest examples, the nearest first; of equally near ones the first."""
+        bounds = []
+        for block in self.blocks:
+            at = np.minimum(np.searchsorted(block.terms, terms), len(block.terms) - 1)
+            held = block.terms[at] == terms
+            bounds.append((float(block.most[at[held]] @ weights[held]), at[held], weights[held]))
+        places, cosines = np.empty(0, int), np.empty(0)
+        for i in sorted(range(len(bounds)), key=lambda i: -bounds[i][0]):
+            bound, at, own = bounds[i]
+            if len(places) == k and bound < cosines[-1] - 1e-6:
+                break
+            found = np.round(self.blocks[i].cosines(at, own), 6)
+            if len(found) > k:
+                close = np.flatnonzero(found >= np.partition(found, -k)[-k])
+            else:
+                close = np.arange(len(found))
+            places, cosines = np.append(places, self.blocks[i].examples[close]), np.append(cosines, found[close])
+            best = np.lexsort((places, -cosines))[:k]
+            places, cosines = places[best], cosines[best]
+        return places, cosines
 
 
 def _pick_terms(examples: DataFrame, most: int) -> list[str]:
@@ -69,19 +119,20 @@ def _pick_terms(examples: DataFrame, most: int) -> list[str]:
     counts = examples.select("text", "toxic").mapInArrow(presence, "term string, toxic long, clean long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     lift = (F.col("toxic") / totals[0]) / ((F.col("clean") + 0.5) / totals[1])
     likely = counts.filter((F.col("toxic") >= 3) & (lift >= 5)).orderBy(F.desc(F.col("toxic") * F.log(lift)), "term").limit(most)
-    place = {row.term: i for i, row in enumerate(likely.toLocalIterator())}
+    found = likely.select("term", "clean").collect()
+    place = {row.term: i for i, row in enumerate(found)}
 
     def hits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [[*{place[x] for word in {*WORD.findall(text.lower())} for x in _terms(word) if x in place}] for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("toxic")], ["terms", "toxic"])
 
-    rows = examples.select("text", "toxic").mapInArrow(hits, "terms array<int>, toxic int").filter(F.size("terms") > 0).collect()
-    has = np.zeros((len(rows), len(place)), np.float32)
-    for i, row in enumerate(rows):
-        has[i, row.terms] = 1
-    toxic, names, picked = np.array([row.toxic for row in rows], bool), [*place], []
-    clean, open_ = has[~toxic].sum(0) / totals[1], has[toxic]
+    rows = examples.filter("toxic = 1").select("text", "toxic").mapInArrow(hits, "terms array<int>, toxic int").toArrow()
+    lists = rows.column("terms").combine_chunks()
+    open_ = np.zeros((len(lists), len(place)), np.uint8)
+    open_[np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()] = 1
+    names, picked = [*place], []
+    clean = np.array([row.clean for row in found]) / totals[1]
     while len(open_):
         gain = open_.sum(0)
         value = np.where(gain >= 3, gain * np.log((gain / totals[0] + 1e-9) / (clean + 0.5 / totals[1])), 0)
@@ -98,7 +149,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 11, max
     ``labels`` (``doc_id``, ``toxic``) says which of the documents are examples.  Returns a row for each row of
     ``docs``: ``doc_id``, ``score`` (0 to 1) and ``evidence``, the ids of the nearest examples.
 
-    At most ``max_examples`` labelled documents, by a hash of their ids, serve as examples.  Texts are compared by the
+    At most ``max_examples`` labelled documents, by a hash of their ids, serve as examples, and at most ``max_terms`` terms
+    are tried for telling the toxic ones apart.  Texts are compared by the
     cosine of TF-IDF vectors over all their words; terms that set the toxic examples apart count once more, with a
     weight that all words of a text together match.  Inverse document frequencies cover all documents; a word that no
     example holds counts as the rarest.  The vote starts from the examples' overall share of toxic ones, so it stays
@@ -173,14 +225,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 11, max
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [unit(text) for text in batch.column("text").to_pylist()]
-            terms, weights = pa.array([x for x, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float64()))
+            terms, weights = pa.array([x for x, _ in found], pa.list_(pa.int32())), pa.array([x for _, x in found], pa.list_(pa.float32()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), terms, weights], ["doc_id", "toxic", "terms", "weights"])
 
-    known = examples.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text").mapInArrow(vectors, "doc_id long, toxic int, terms array<int>, weights array<double>")
-    known = known.filter(F.size("terms") > 0).toPandas().sort_values("doc_id")
-    toxic = known["toxic"].to_numpy(float)
+    known = examples.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "text").mapInArrow(vectors, "doc_id long, toxic int, terms array<int>, weights array<float>")
+    known = known.filter(F.size("terms") > 0).orderBy("doc_id").toArrow().combine_chunks()
+    toxic = known["toxic"].to_numpy().astype(float)
     share = float(toxic.mean()) if len(toxic) else 0.0
-    index = InvertedIndex([*zip(known["terms"], known["weights"], strict=True)], n_terms, toxic, known["doc_id"].to_numpy())
+    terms, weights = (known[x].combine_chunks() for x in ("terms", "weights"))
+    index = BlockMaxIndex(terms.flatten().to_numpy(), weights.flatten().to_numpy(), terms.value_lengths().to_numpy(), toxic, known["doc_id"].to_numpy())
+    del known, terms, weights
     index = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

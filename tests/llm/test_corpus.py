@@ -260,3 +260,20 @@ def test_stages_keep_the_columns_of_documents(spark, data_root):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, f"{data_root}/sf0.001")
         assert kept.columns == docs.columns and kept.count() > 0.8 * docs.count()
+
+
+def test_nearest_examples_equal_dense_cosines():
+    draw = np.random.default_rng(7)
+    # two vocabularies that share a few terms, like texts of two languages; some examples repeat
+    rows = [np.unique(np.append(draw.integers(0, 5, 3), draw.integers(5 + 300 * (i % 2), 305 + 300 * (i % 2), 40))) for i in range(230)]
+    rows += rows[:20]
+    vectors = np.zeros((len(rows), 605), np.float32)
+    for i, terms in enumerate(rows):
+        vectors[i, terms] = draw.random(len(terms)) if i < 230 else vectors[i - 230, terms]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    terms, weights, lengths = np.concatenate(rows).astype(np.int32), np.concatenate([vectors[i, x] for i, x in enumerate(rows)]), np.array([len(x) for x in rows])
+    index = toxicity.BlockMaxIndex(terms, weights, lengths, np.zeros(250), np.arange(250), size=30)
+    for i in [*range(250)]:
+        want = np.round(vectors.astype(float) @ vectors[i], 5)
+        places, cosines = index.nearest(rows[i], vectors[i, rows[i]], 11)
+        assert np.allclose(cosines, np.sort(want)[::-1][:11], atol=2e-5) and np.allclose(want[places], cosines, atol=2e-5)
