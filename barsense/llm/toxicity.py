@@ -42,18 +42,17 @@ class Block:
         # terms of many examples stand in a matrix, the others in lists of their examples
         common = length * 16 >= len(examples)
         self.column = np.where(common, np.cumsum(common) - 1, -1)
-        self.matrix = np.zeros((len(examples), int(common.sum())), np.float32)
+        self.matrix = np.zeros((int(common.sum()), len(examples)), np.float32)
         column = np.repeat(self.column, length)
-        self.matrix[owners[column >= 0], column[column >= 0]] = weights[column >= 0]
+        self.matrix[column[column >= 0], owners[column >= 0]] = weights[column >= 0]
         self.starts = np.append(0, np.cumsum(np.where(common, 0, length)))
         self.owners, self.weights = owners[column < 0], weights[column < 0]
 
     def cosines(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Of all examples with a text that has ``weights`` for the terms in places ``at``."""
         column = self.column[at]
-        query = np.zeros(self.matrix.shape[1], np.float32)
-        query[column[column >= 0]] = weights[column >= 0]
-        total = (self.matrix @ query).astype(float)
+        # not a matrix product by BLAS: its threads would wait for each other in every task
+        total = np.einsum("ci,c->i", self.matrix[column[column >= 0]], weights[column >= 0]).astype(float)
         rare, weights = at[column < 0], weights[column < 0]
         length = self.starts[rare + 1] - self.starts[rare]
         entries = np.repeat(self.starts[rare] - np.cumsum(length) + length, length) + np.arange(length.sum())
