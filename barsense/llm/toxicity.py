@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,22 +49,32 @@ class Block:
         self.starts = np.append(0, np.cumsum(np.where(common, 0, length)))
         self.owners, self.weights = owners[column < 0], weights[column < 0]
 
-    def cosines(self, at: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Of all examples with a text that has ``weights`` for the terms in places ``at``."""
-        column = self.column[at]
-        # not a matrix product by BLAS: its threads would wait for each other in every task
-        total = np.einsum("ci,c->i", self.matrix[column[column >= 0]], weights[column >= 0]).astype(float)
-        rare, weights = at[column < 0], weights[column < 0]
-        length = self.starts[rare + 1] - self.starts[rare]
-        entries = np.repeat(self.starts[rare] - np.cumsum(length) + length, length) + np.arange(length.sum())
-        return total + np.bincount(self.owners[entries], self.weights[entries] * np.repeat(weights, length), len(total))
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, Callable[[], np.ndarray]]]:
+        """For each text (its terms and weights): a bound for its cosines with the examples, and how to get them all."""
+        matches, query = [], np.zeros((len(texts), len(self.matrix)), np.float32)
+        for row, (terms, weights) in zip(query, texts, strict=True):
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            held = self.terms[at] == terms
+            at, weights = at[held], weights[held]
+            column = self.column[at]
+            row[column[column >= 0]] = weights[column >= 0]
+            matches.append((at[column < 0], weights[column < 0]))
+        for common, (rare, weights) in zip(query @ self.matrix, matches, strict=True):
+
+            def exact(common=common, rare=rare, weights=weights) -> np.ndarray:
+                length = self.starts[rare + 1] - self.starts[rare]
+                entries = np.repeat(self.starts[rare] - np.cumsum(length) + length, length) + np.arange(length.sum())
+                return common + np.bincount(self.owners[entries], self.weights[entries] * np.repeat(weights, length), len(common))
+
+            yield float(common.max() + self.most[rare] @ weights), exact
 
 
 class BlockMaxIndex:
     """Exact nearest neighbours by cosine over sparse unit vectors.
 
-    Examples that share their most common term, and so mostly their language, stand in the same blocks.  The greatest
-    weights in a block bound its cosines; a block whose bound is below the neighbours found so far is skipped.
+    Examples that share their most common term, and so mostly their language, stand in the same blocks.  Common terms
+    are compared for many texts at once; with the greatest weights of the others they bound a text's cosines in a block,
+    and where the bound is below the neighbours found so far, the other terms' lists are skipped.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, labels: np.ndarray, ids: np.ndarray, size: int = 1_000):
@@ -78,27 +89,20 @@ class BlockMaxIndex:
             owners = np.repeat(np.arange(len(examples), dtype=np.int32), lengths[examples])
             self.blocks.append(Block(examples, terms[entries], weights[entries], owners))
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples, the nearest first; of equally near ones the first."""
-        bounds = []
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Places and cosines of each text's ``k`` nearest examples, the nearest first; of equally near ones the first."""
+        best = [(np.empty(0, int), np.empty(0))] * len(texts)
         for block in self.blocks:
-            at = np.minimum(np.searchsorted(block.terms, terms), len(block.terms) - 1)
-            held = block.terms[at] == terms
-            bounds.append((float(block.most[at[held]] @ weights[held]), at[held], weights[held]))
-        places, cosines = np.empty(0, int), np.empty(0)
-        for i in sorted(range(len(bounds)), key=lambda i: -bounds[i][0]):
-            bound, at, own = bounds[i]
-            if len(places) == k and bound < cosines[-1] - 1e-6:
-                break
-            found = np.round(self.blocks[i].cosines(at, own), 6)
-            if len(found) > k:
-                close = np.flatnonzero(found >= np.partition(found, -k)[-k])
-            else:
-                close = np.arange(len(found))
-            places, cosines = np.append(places, self.blocks[i].examples[close]), np.append(cosines, found[close])
-            best = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
+            for i, (bound, exact) in enumerate(block.cosines(texts)):
+                places, cosines = best[i]
+                if len(places) == k and bound < cosines[-1] - 1e-6:
+                    continue
+                found = np.round(exact(), 6)
+                close = np.flatnonzero(found >= np.partition(found, -k)[-k]) if len(found) > k else np.arange(len(found))
+                places, cosines = np.append(places, block.examples[close]), np.append(cosines, found[close])
+                first = np.lexsort((places, -cosines))[:k]
+                best[i] = places[first], cosines[first]
+        return best
 
 
 def _pick_terms(examples: DataFrame, most: int) -> list[str]:
@@ -238,15 +242,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 11, max
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores, evidence = [], []
-            for text in batch.column("text").to_pylist():
-                found = (share, [])
-                if len(index.value.ids) and WORD.search(text):
-                    places, cosines = index.value.nearest(*unit(text), neighbours)
+            texts = batch.column("text").to_pylist()
+            scores, evidence = [share] * len(texts), [[] for _ in texts]
+            worded = [i for i, text in enumerate(texts) if len(index.value.ids) and WORD.search(text)]
+            for group in itertools.batched(worded, 64):
+                for i, (places, cosines) in zip(group, index.value.nearest([unit(texts[i]) for i in group], neighbours), strict=True):
                     votes = (1.05 - np.minimum(cosines, 1)) ** -2.0
-                    found = (float((votes @ index.value.labels[places] + PRIOR * share) / (votes.sum() + PRIOR)), index.value.ids[places[:5]].tolist())
-                scores.append(found[0])
-                evidence.append(found[1])
+                    scores[i] = float((votes @ index.value.labels[places] + PRIOR * share) / (votes.sum() + PRIOR))
+                    evidence[i] = index.value.ids[places[:5]].tolist()
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(vote, "doc_id long, score double, evidence array<long>")

@@ -273,7 +273,7 @@ def test_nearest_examples_equal_dense_cosines():
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     terms, weights, lengths = np.concatenate(rows).astype(np.int32), np.concatenate([vectors[i, x] for i, x in enumerate(rows)]), np.array([len(x) for x in rows])
     index = toxicity.BlockMaxIndex(terms, weights, lengths, np.zeros(250), np.arange(250), size=30)
-    for i in [*range(250)]:
+    found = index.nearest([(x, vectors[i, x]) for i, x in enumerate(rows)], 11)
+    for i, (places, cosines) in enumerate(found):
         want = np.round(vectors.astype(float) @ vectors[i], 5)
-        places, cosines = index.nearest(rows[i], vectors[i, rows[i]], 11)
         assert np.allclose(cosines, np.sort(want)[::-1][:11], atol=2e-5) and np.allclose(want[places], cosines, atol=2e-5)
