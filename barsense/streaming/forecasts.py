@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barsense.operators.forecast import moving_average_forecast, newest_rows, signal_board
 from barsense.sources.growing import read_writes, writes
