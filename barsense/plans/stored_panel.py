@@ -113,11 +113,13 @@ def lead_lag(panel: DataFrame, most: int = 5) -> DataFrame:
 
     Mood is the positive minus the negative mean score.  A positive ``lag``
     pairs a row's mood with a later row's move.  The correlation is null
-    below three pairs or where one side never changes.
+    below three pairs or where one side never changes.  Moods count from the
+    symbol's lowest, which keeps differences exact that are tiny beside them.
     """
     w = Window.partitionBy("symbol").orderBy("ts")
     move = safe_div(F.col("close"), F.lag("close").over(w)) - 1
     rows = panel.select("symbol", "ts", (F.col("positive_mean") - F.col("negative_mean")).alias("mood"), move.alias("move"))
+    rows = rows.withColumn("mood", F.col("mood") - F.min("mood").over(Window.partitionBy("symbol")))
     lags = range(-most, most + 1)
     rows = rows.select("symbol", "mood", *[F.lead("move", k).over(w).alias(f"move_{k + most}") for k in lags])
 
@@ -126,7 +128,8 @@ def lead_lag(panel: DataFrame, most: int = 5) -> DataFrame:
         both = F.col("mood").isNotNull() & later.isNotNull()
         x, y = F.when(both, F.col("mood")), F.when(both, later)
         varied = (F.count(x) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        return F.struct(F.lit(k).alias("lag"), F.count(x).alias("pairs"), F.when(varied, F.corr(x, y)).alias("correlation"))
+        correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+        return F.struct(F.lit(k).alias("lag"), F.count(x).alias("pairs"), F.when(varied, correlation).alias("correlation"))
 
     return rows.groupBy("symbol").agg(F.array(*map(pair, lags)).alias("lags")).select("symbol", F.inline("lags"))
 

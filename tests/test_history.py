@@ -61,6 +61,16 @@ def test_lead_lag(spark):
     assert got["B", 0].pairs == 0 and got["B", 0].correlation is None
 
 
+def test_lead_lag_of_moods_that_hardly_differ(spark):
+    moods = [0.5 - 2**-54, 0.5, 0.5, 0.5, 0.5]
+    closes = [100.0, 150.0, 150.0, 150.0, 150.0]
+    rows = [("A", DAY + dt.timedelta(i), c, m, 0.0) for i, (c, m) in enumerate(zip(closes, moods, strict=True))]
+    panel = spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, close double, positive_mean double, negative_mean double")
+    got = {r.lag: r for r in stored_panel.lead_lag(panel).collect()}
+    assert got[1].correlation == pytest.approx(-1.0) and got[1].pairs == 4
+    assert got[0].correlation is None and got[0].pairs == 4
+
+
 def test_distinct_panel(spark):
     nan = float("nan")
     rows = [("A", DAY, 1.0, 1.0, 1.0, 5.0, 7), ("A", DAY, 1.0, 1.0, 1.0, nan, 7), ("A", DAY, 1.0, 1.0, 1.0, 9.0, None)]
