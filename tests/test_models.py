@@ -7,6 +7,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+from barsense.operators import boosting
 from barsense.operators import models as mdl
 from barsense.operators.selection import elimination_schedule
 
@@ -43,6 +44,21 @@ def test_seeded_fit_recovers_signal_and_repeats(spark):
     assert acc > 0.9
 
 
+def test_trees_need_no_jobs_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "ROWS_PER_SHARE", 150)
+    df = planted(spark)
+    spark.sparkContext.setJobGroup("boosted trees", "fit")
+    try:
+        model = mdl.fit(mdl.direction_pipeline(["f1", "f2", "f3"], mdl.BoostParams(trees=60, min_rows_per_leaf=5)), df, "direction")
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("boosted trees")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 20
+    scored = mdl.up_probability(model, df)
+    assert scored.agg(F.avg((F.col("predicted") == F.col("direction")).cast("double"))).first()[0] > 0.95
+    assert mdl.importances(model, ["f1", "f2", "f3"])[0][1] > 0.8
+
+
 def test_bundle_round_trip(spark, out_dir):
     df = planted(spark)
     params = mdl.BoostParams(trees=3, min_rows_per_leaf=5)
