@@ -23,7 +23,7 @@ def bundle(spark, data_root, out_dir):
     direction = mdl.fit(mdl.direction_pipeline(PRODUCTION_FEATURES, params), train, "direction")
     magnitude = mdl.fit(mdl.regressor_pipeline(PRODUCTION_FEATURES, params), train, "forward_return")
     vocabulary = symbol_vocabulary(inputs.bars(spark, os.path.join(data_root, "sf0.001")))
-    path = os.path.join(out_dir, "bundle")
+    path = os.path.join(out_dir, "serving_bundle")
     mdl.save_bundle(path, direction, magnitude, vocabulary, mdl.BundleMetadata(3, PRODUCTION_FEATURES, 60, 0, [], {}))
     return path
 
