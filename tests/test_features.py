@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from barsense.operators.features import PRODUCTION_FEATURES, production_features, symbol_vocabulary
+from barsense.operators.panel import backward_fill
 
 PANEL = ("symbol string, ts timestamp_ntz, open double, high double, low double, close double, volume bigint, "
          "news_count bigint, positive_mean double, neutral_mean double, negative_mean double, "
@@ -64,6 +65,16 @@ def test_backward_fill_only_differs_where_gaps_are_filled(spark):
     assert [r.close for r in fwd[60:]] == [r.close for r in bwd[60:]]
 
 
+def test_backward_fill_reads_each_row_once(spark):
+    start = dt.datetime(2020, 1, 1)
+    values = [None, None, 3.0, None, 5.0, None]
+    rows = [(s, start + dt.timedelta(days=i), v) for s in "AB" for i, v in enumerate(values)]
+    out = backward_fill(spark.createDataFrame(rows, "symbol string, ts timestamp_ntz, x double"), ["x"], default=0.0)
+    assert [r.x for r in out.orderBy("symbol", "ts").collect()] == 2 * [3.0, 3.0, 3.0, 5.0, 5.0, 0.0]
+    # a frame up to the last row is aggregated anew for every row
+    assert "unboundedfollowing" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_symbol_code_is_alphabetical(spark):
     out = build(spark, panel_rows("ZZ", 30, 5) + panel_rows("AA", 30, 6) + panel_rows("MM", 30, 7))
     codes = {k[0]: v.symbol_code for k, v in out.items()}
