@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barsense.operators import sentiment as sent
 from barsense.plans import social
+from barsense.sources.store import write_table
 from barsense.sources.tables import read_table
 
 NEG = {"not", "no", "never", "dont", "isnt", "cant", "wont", "didnt", "doesnt", "nothing"}
@@ -106,6 +107,14 @@ def test_panel_carries_friday_into_monday(spark):
     assert out[mon].news_count == 3 and out[mon].likes == 10 and out[mon].positive_mean == 0.5
 
 
+def test_the_panel_scores_posts_once(spark, data_root, monkeypatch):
+    written = []
+    monkeypatch.setattr(social, "write_table", lambda df, path: written.append(df) or write_table(df, path))
+    social.panel(spark, f"{data_root}/sf0.001")
+    # scoring is what takes texts apart into tokens
+    assert sum(df._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") for df in written) == 1
+
+
 def test_headline_defaults_without_news(spark):
     lex = sent.prepare_lexicon(spark, spark.createDataFrame([("good", 1.9, 0.7, 0.6)], "word string, valence double, polarity double, subjectivity double"))
     heads = spark.createDataFrame(
