@@ -107,10 +107,18 @@ def test_panel_carries_friday_into_monday(spark):
     assert out[mon].news_count == 3 and out[mon].likes == 10 and out[mon].positive_mean == 0.5
 
 
-def test_the_panel_scores_posts_once(spark, data_root, monkeypatch):
+def test_the_panel_scores_posts_once(spark, tmp_path, monkeypatch):
+    # a bar, a post and a word made up for the test
+    tables = {
+        "bars": "'A' symbol, '2024-01-05' datetime, 1D open, 1D high, 1D low, 1D close, 1L volume",
+        "posts": "1L post_id, 'A' symbol, '2024-01-05 10:00:00' datetime, 'good news' text, 1L likes, 1L retweets, 1L replies, 1L quotes",
+        "lexicon": "'good' word, 1.9D valence, 0.7D polarity, 0.6D subjectivity",
+    }
+    for name, row in tables.items():
+        spark.sql(f"SELECT {row}").write.parquet(f"{tmp_path}/{name}.parquet")
     written = []
     monkeypatch.setattr(social, "write_table", lambda df, path: written.append(df) or write_table(df, path))
-    social.panel(spark, f"{data_root}/sf0.001")
+    assert [r.news_count for r in social.panel(spark, str(tmp_path)).collect()] == [1]
     # scoring is what takes texts apart into tokens
     assert sum(df._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") for df in written) == 1
 
