@@ -41,3 +41,9 @@ def test_forecasts_share_the_panel_of_the_training_rows(spark, folder, rollups):
     params = replace(mdl.DIRECTION_PRESET, trees=2, depth=2, min_rows_per_leaf=5)
     assert sorted(r.symbol for r in modeling.model_forecast(spark, folder, params).collect()) == ["AA", "BB"]
     assert rollups == [folder]
+
+
+def test_selections_share_the_training_rows(spark, folder, rollups):
+    positions = [r.position for r in modeling.combine_selections(spark, folder).orderBy("position").collect()]
+    assert positions == list(range(1, len(positions) + 1)) and len(positions) >= 30
+    assert rollups == [folder]
