@@ -1,4 +1,4 @@
-"""Model jobs on small made-up tables: posts are scored once a job."""
+"""Model jobs on small made-up tables: posts are scored once a job, and validation rows once a fit."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from barsense.operators import models as mdl
 from barsense.plans import modeling, social
@@ -47,3 +48,16 @@ def test_selections_share_the_training_rows(spark, folder, rollups):
     positions = [r.position for r in modeling.combine_selections(spark, folder).orderBy("position").collect()]
     assert positions == list(range(1, len(positions) + 1)) and len(positions) >= 30
     assert rollups == [folder]
+
+
+def test_validation_rows_are_scored_once(spark):
+    scorings = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def score(x):
+        scorings.add(1)
+        return x / 10
+
+    rows = spark.range(10).select((F.col("id") > 4).cast("int").alias("direction"), score("id").alias("p_up"))
+    assert mdl.fold_metrics(rows)["auc"] == 1.0
+    assert scorings.value == 10
