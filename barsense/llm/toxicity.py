@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,26 @@ from barsense.llm.common import saved
 from barsense.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
+#: Turns the bytes of ASCII characters that are in no word into spaces.
+SPACED = bytes(i if i > 127 or WORD.match(chr(i)) else 32 for i in range(256))
 #: Besides whole words, their first letters are terms, so that one stem counts in all its forms.
 STEMS = (4, 5, 6, 7)
 #: Votes of the share of toxic examples overall, which each score starts from; a neighbour has 1 to 400.
 PRIOR = 2.0
 
 
+def count_words(text: str) -> Counter[str]:
+    """How often a text has each lower-cased word."""
+    plain = text.lower().encode().translate(SPACED).decode()
+    found = Counter(plain.split())
+    if not plain.isascii():  # such a part may hold several words, or none
+        for part in [x for x in found if not x.isascii() and not x.isalnum()]:
+            n = found.pop(part)
+            for word in WORD.findall(part):
+                found[word] += n
+    return found
+
+
 def _hashes(words: Iterable[str]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64)
 
@@ -41,7 +55,7 @@ class Block:
         self.terms, self.starts, length = np.unique(terms, return_index=True, return_counts=True)
         self.most = np.maximum.reduceat(weights, self.starts) if len(terms) else weights
         # terms of many examples stand in a matrix, the others in lists of their examples
-        common = length * 16 >= len(examples)
+        common = length * 24 >= len(examples)
         self.column = np.where(common, np.cumsum(common) - 1, -1)
         self.matrix = np.zeros((int(common.sum()), len(examples)), np.float32)
         column = np.repeat(self.column, length)
@@ -49,35 +63,44 @@ class Block:
         self.starts = np.append(0, np.cumsum(np.where(common, 0, length)))
         self.owners, self.weights = owners[column < 0], weights[column < 0]
 
-    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, Callable[[], np.ndarray]]]:
-        """For each text (its terms and weights): a bound for its cosines with the examples, and how to get them all."""
-        matches, query = [], np.zeros((len(texts), len(self.matrix)), np.float32)
-        for row, (terms, weights) in zip(query, texts, strict=True):
-            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-            held = self.terms[at] == terms
-            at, weights = at[held], weights[held]
-            column = self.column[at]
-            row[column[column >= 0]] = weights[column >= 0]
-            matches.append((at[column < 0], weights[column < 0]))
-        for common, (rare, weights) in zip(query @ self.matrix, matches, strict=True):
-
-            def exact(common=common, rare=rare, weights=weights) -> np.ndarray:
-                length = self.starts[rare + 1] - self.starts[rare]
-                entries = np.repeat(self.starts[rare] - np.cumsum(length) + length, length) + np.arange(length.sum())
-                return common + np.bincount(self.owners[entries], self.weights[entries] * np.repeat(weights, length), len(common))
-
-            yield float(common.max() + self.most[rare] @ weights), exact
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]], least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the texts (their terms and weights) that may reach their ``least`` cosine here, and their cosines with all examples."""
+        terms, weights = (np.concatenate(x) for x in zip(*texts, strict=True))
+        row = np.repeat(np.arange(len(texts)), [len(x) for x, _ in texts])
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        held = self.terms[at] == terms
+        at, weights, row = at[held], weights[held], row[held]
+        column = self.column[at]
+        common = column >= 0
+        query = np.zeros((len(texts), len(self.matrix)), np.float32)
+        query[row[common], column[common]] = weights[common]
+        found = query @ self.matrix
+        at, weights, row = at[~common], weights[~common], row[~common]
+        near = found.max(axis=1) + np.bincount(row, self.most[at] * weights, len(texts)) >= least - 1e-6
+        if not near.all():
+            counted = near[row]
+            at, weights, row = at[counted], weights[counted], (np.cumsum(near) - 1)[row[counted]]
+            found = found[near]
+        # a few texts at a time, whose lists stay in the processor's cache
+        for few in range(0, len(found), 16):
+            part, (start, end) = found[few : few + 16], np.searchsorted(row, [few, few + 16])
+            starts, length = self.starts[at[start:end]], self.starts[at[start:end] + 1] - self.starts[at[start:end]]
+            entries = np.repeat(starts - np.cumsum(length) + length, length) + np.arange(length.sum())
+            cell = np.repeat((row[start:end] - few) * part.shape[1], length) + self.owners[entries]
+            part += np.bincount(cell, self.weights[entries] * np.repeat(weights[start:end], length), part.size).reshape(part.shape)
+        return np.flatnonzero(near), found
 
 
 class BlockMaxIndex:
     """Exact nearest neighbours by cosine over sparse unit vectors.
 
-    Examples that share their most common term, and so mostly their language, stand in the same blocks.  Common terms
-    are compared for many texts at once; with the greatest weights of the others they bound a text's cosines in a block,
-    and where the bound is below the neighbours found so far, the other terms' lists are skipped.
+    Many texts are compared with a block at once: their common terms by a matrix product, the others by lists of the
+    examples that hold them.  Examples that share their most common term, and so mostly their language, stand in the same
+    blocks.  The greatest weights in a block bound a text's cosines there; where the bound is below the neighbours found
+    so far, the lists are skipped.
     """
 
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, labels: np.ndarray, ids: np.ndarray, size: int = 1_000):
+    def __init__(self, terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray, labels: np.ndarray, ids: np.ndarray, size: int = 10_000):
         self.labels, self.ids, self.blocks = labels, ids, []
         if not len(ids):
             return
@@ -93,13 +116,12 @@ class BlockMaxIndex:
         """Places and cosines of each text's ``k`` nearest examples, the nearest first; of equally near ones the first."""
         best = [(np.empty(0, int), np.empty(0))] * len(texts)
         for block in self.blocks:
-            for i, (bound, exact) in enumerate(block.cosines(texts)):
-                places, cosines = best[i]
-                if len(places) == k and bound < cosines[-1] - 1e-6:
-                    continue
-                found = np.round(exact(), 6)
-                close = np.flatnonzero(found >= np.partition(found, -k)[-k]) if len(found) > k else np.arange(len(found))
-                places, cosines = np.append(places, block.examples[close]), np.append(cosines, found[close])
+            least = np.array([cosines[-1] if len(places) == k else -np.inf for places, cosines in best])
+            near, found = block.cosines(texts, least)
+            lowest = np.partition(found, -k, axis=1)[:, -k] - 1e-6 if found.shape[1] > k else np.full(len(found), -np.inf)
+            for i, row, low in zip(near, found, lowest, strict=True):
+                close = np.flatnonzero(row >= low)
+                places, cosines = np.append(best[i][0], block.examples[close]), np.append(best[i][1], np.round(row[close].astype(float), 6))
                 first = np.lexsort((places, -cosines))[:k]
                 best[i] = places[first], cosines[first]
         return best
@@ -178,22 +200,20 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, neighbours: int = 11, max
     n_terms = n_picked + len(words)
     # the last place stands for all words that no example holds
     vocabulary = docs.sparkSession.sparkContext.broadcast(np.append(np.sort(words), np.uint64(2**64 - 1)))
-    cues: dict[str, list[int]] = {}
+    # only words that begin like a picked term can have one
+    beginnings = {term[: STEMS[0]] for term in place}
 
     def count(text: str) -> tuple[dict[int, int], np.ndarray, list[int]]:
         """How often a text has each picked term; the terms of its distinct words, and how often it has each."""
-        found = Counter(WORD.findall(text.lower()))
+        found = count_words(text)
         hashes = _hashes(found)
         at = np.searchsorted(vocabulary.value, hashes)
         at[vocabulary.value[at] != hashes] = len(vocabulary.value) - 1
         picked: dict[int, int] = {}
         for word, n in found.items():
-            if word not in cues:
-                if len(cues) > 500_000:
-                    cues.clear()
-                cues[word] = [place[x] for x in _terms(word) if x in place]
-            for term in cues[word]:
-                picked[term] = picked.get(term, 0) + n
+            if word[: STEMS[0]] in beginnings:
+                for term in [place[x] for x in _terms(word) if x in place]:
+                    picked[term] = picked.get(term, 0) + n
         return picked, n_picked + at, [*found.values()]
 
     def document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

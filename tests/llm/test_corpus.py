@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -262,6 +263,12 @@ def test_stages_keep_the_columns_of_documents(spark, data_root):
         assert kept.columns == docs.columns and kept.count() > 0.8 * docs.count()
 
 
+def test_words_are_counted_as_the_pattern_finds_them():
+    draw = random.Random(4)  # the texts are made up, from signs of many scripts
+    texts = ["", "Añb_1 c–d E\u00a0f", *("".join(chr(draw.choice([draw.randrange(128), draw.randrange(0x3100)])) for _ in range(200)) for _ in range(200))]
+    assert all(toxicity.count_words(x) == Counter(toxicity.WORD.findall(x.lower())) for x in texts)
+
+
 def test_nearest_examples_equal_dense_cosines():
     draw = np.random.default_rng(7)
     # two vocabularies that share a few terms, like texts of two languages; some examples repeat
